@@ -9,15 +9,21 @@ rows: an Arrow-batched pandas UDF over the hotel dimension, never over readings.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WHITESPACE_RUN = re.compile(r"\s+")
 
+# Ship this module's functions to Python workers by value, so executors need no
+# copy of the package to run the normalisation UDF.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_text_value(value: str | None) -> str | None:
     """Normalise one string; NULL stays NULL."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class NoSharedFolderError(RuntimeError):
@@ -82,3 +83,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def read_with_schema(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a partitioned Parquet table with the partition columns typed by ``schema``.
+
+    Without a schema, partition discovery would turn text such as ``08`` into the
+    integer 8 and merge it with ``8``.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
+def upsert_partitions(updates: DataFrame, path: str, key_cols, partition_cols, schema) -> None:
+    """Merge ``updates`` into the partitioned table at ``path`` by key.
+
+    Only partitions that ``updates`` touches are read and rewritten: their stored
+    rows lose the keys being updated, gain the updated rows, and replace the old
+    partitions in one dynamic overwrite. Updates carry whole new values, so
+    applying the same updates twice leaves the same table. The merged rows are
+    checkpointed first, because a job may not overwrite partitions it is reading.
+    """
+    spark = updates.sparkSession
+    updates = cut_lineage(updates.select(*[f.name for f in schema.fields]))
+    if path_exists(spark, path):
+        touched = updates.select(*partition_cols).distinct()
+        stored = read_with_schema(spark, path, schema).join(touched, list(partition_cols), "left_semi")
+        keys = updates.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
+        same_key = None
+        for c in key_cols:
+            cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+            same_key = cond if same_key is None else same_key & cond
+        kept = stored.join(keys, same_key, "left_anti")
+        merged = cut_lineage(kept.unionByName(updates))
+    else:
+        merged = updates
+    replace_partitions(merged, path, partition_cols)
