@@ -117,16 +117,24 @@ def neighbour_indexes(x: Column, y: Column, dx: int, dy: int, precision: int = D
     return nxt_x, F.when((nxt_y >= 0) & (nxt_y < F.lit(1 << ny)), nxt_y)
 
 
-def geohash_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
-    """The same cell as a plain SQL expression, for checking this module in another engine.
+def lng_index_sql(lng: str, precision: int = DEFAULT_PRECISION) -> str:
+    nx, _ = bit_counts(precision)
+    return f"least(cast(floor(({lng}) / {360.0 / (1 << nx)!r}) as bigint) + {1 << (nx - 1)}, {(1 << nx) - 1})"
+
+
+def lat_index_sql(lat: str, precision: int = DEFAULT_PRECISION) -> str:
+    _, ny = bit_counts(precision)
+    return f"least(cast(floor(({lat}) / {180.0 / (1 << ny)!r}) as bigint) + {1 << (ny - 1)}, {(1 << ny) - 1})"
+
+
+def geohash_from_indexes_sql(x: str, y: str, precision: int = DEFAULT_PRECISION) -> str:
+    """Geohash text of the cell with indexes ``x`` and ``y`` as a plain SQL expression.
 
     It interleaves the bits one at a time and looks characters up one by one, an
     implementation independent of the Morton spread and ``conv`` used above.
     """
     nx, ny = bit_counts(precision)
     n = nx + ny
-    x = f"least(cast(floor(({lng}) / {360.0 / (1 << nx)!r}) as bigint) + {1 << (nx - 1)}, {(1 << nx) - 1})"
-    y = f"least(cast(floor(({lat}) / {180.0 / (1 << ny)!r}) as bigint) + {1 << (ny - 1)}, {(1 << ny) - 1})"
     terms = []
     for k in range(n):
         src, width, j = (x, nx, k // 2) if k % 2 == 0 else (y, ny, k // 2)
@@ -136,7 +144,12 @@ def geohash_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
         f"substr('{GEOHASH_ALPHABET}', cast(((({code}) >> {5 * (precision - 1 - c)}) & 31) + 1 as integer), 1)"
         for c in range(precision)
     ]
-    text = " || ".join(chars)
+    return " || ".join(chars)
+
+
+def geohash_sql(lat: str, lng: str, precision: int = DEFAULT_PRECISION) -> str:
+    """The geohash of a position as a plain SQL expression; NULL when invalid."""
+    text = geohash_from_indexes_sql(lng_index_sql(lng, precision), lat_index_sql(lat, precision), precision)
     return (
         f"(case when ({lat}) between -90 and 90 and ({lng}) between -180 and 180 "
         f"then {text} end)"

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
+from geoenrich.operators.spatial import VALID_READINGS_SQL
 from geoenrich.schemas import DATE_PARTS
 
 _MEASURES = (("avg_tmpr_f", "avg_tmpr_f"), ("avg_tmpr_c", "avg_tmpr_c"), ("lng", "avg_lng"), ("lat", "avg_lat"))
@@ -253,3 +255,92 @@ def missing_days(prepared: DataFrame, readings: DataFrame) -> DataFrame:
     )
     seen = readings.select("geohash", F.col("wthr_date").alias("missing_date")).distinct()
     return calendar.join(seen, ["geohash", "missing_date"], "left_anti")
+
+
+# Reference SQL over tables named hotels, weather and gazetteer.
+
+_BASE = f"WITH p AS ({PREPARED_HOTELS_SQL}), r AS ({VALID_READINGS_SQL})"
+
+WEATHER_CELL_DAILY_SQL = f"""
+WITH r AS ({VALID_READINGS_SQL})
+SELECT geohash, year, month, day, count(*) AS n_readings, avg(avg_tmpr_f) AS avg_tmpr_f,
+       avg(avg_tmpr_c) AS avg_tmpr_c, avg(lng) AS avg_lng, avg(lat) AS avg_lat
+FROM r GROUP BY geohash, year, month, day
+"""
+
+HOTEL_WEATHER_MONTHLY_SQL = f"""
+{_BASE}
+SELECT h.name, r.geohash, CAST(year(CAST(r.wthr_date AS DATE)) AS INTEGER) AS year,
+       CAST(month(CAST(r.wthr_date AS DATE)) AS INTEGER) AS month, count(DISTINCT r.wthr_date) AS n_days,
+       avg(r.avg_tmpr_f) AS avg_tmpr_f, avg(r.avg_tmpr_c) AS avg_tmpr_c
+FROM r JOIN (SELECT DISTINCT name, geohash FROM p) h ON r.geohash = h.geohash
+GROUP BY h.name, r.geohash, 3, 4
+"""
+
+COUNTRY_DAILY_WEATHER_SQL = f"""
+{_BASE}
+SELECT c.country, r.wthr_date, count(DISTINCT r.geohash) AS n_cells, count(*) AS n_readings,
+       avg(r.avg_tmpr_c) AS avg_tmpr_c, avg(r.avg_tmpr_f) AS avg_tmpr_f
+FROM r JOIN (SELECT DISTINCT country, geohash FROM p WHERE country IS NOT NULL) c ON r.geohash = c.geohash
+GROUP BY c.country, r.wthr_date
+"""
+
+CITY_WEATHER_SUMMARY_SQL = f"""
+{_BASE}
+SELECT c.country, c.city, count(*) AS n_readings, count(DISTINCT r.wthr_date) AS n_days,
+       min(r.avg_tmpr_c) AS min_tmpr_c, max(r.avg_tmpr_c) AS max_tmpr_c, avg(r.avg_tmpr_c) AS avg_tmpr_c
+FROM r JOIN (SELECT DISTINCT country, city, geohash FROM p WHERE country IS NOT NULL AND city IS NOT NULL) c
+  ON r.geohash = c.geohash
+GROUP BY c.country, c.city
+"""
+
+WEATHER_CUBE_COUNTRY_MONTH_SQL = f"""
+{_BASE},
+pairs AS (
+  SELECT c.country, CAST(month(CAST(r.wthr_date AS DATE)) AS INTEGER) AS month, r.avg_tmpr_c
+  FROM r JOIN (SELECT DISTINCT country, geohash FROM p WHERE country IS NOT NULL) c ON r.geohash = c.geohash
+)
+SELECT country, month, GROUPING(country) = 1 AS all_countries, GROUPING(month) = 1 AS all_months,
+       count(*) AS n_pairs, avg(avg_tmpr_c) AS avg_tmpr_c
+FROM pairs GROUP BY CUBE (country, month)
+"""
+
+CELL_HIERARCHY_COUNTS_SQL = f"""
+WITH r AS ({VALID_READINGS_SQL})
+SELECT substr(geohash, 1, p) AS geohash, p AS precision, count(*) AS n_readings, avg(avg_tmpr_c) AS avg_tmpr_c
+FROM r, (VALUES (1), (2), (3), (4)) AS levels(p)
+GROUP BY 1, 2
+UNION ALL
+SELECT '' AS geohash, 0 AS precision, count(*) AS n_readings, avg(avg_tmpr_c) AS avg_tmpr_c FROM r
+"""
+
+HOTELS_PER_CELL_SQL = f"""
+WITH p AS ({PREPARED_HOTELS_SQL})
+SELECT geohash, count(*) AS n_rows, count(DISTINCT id) AS n_ids, count(DISTINCT name) AS n_names,
+       bool_or(name IS NULL) AS has_null_name
+FROM p WHERE geohash IS NOT NULL GROUP BY geohash
+"""
+
+CELL_COVERAGE_SQL = f"""
+{_BASE},
+h AS (SELECT geohash, count(*) AS n_hotel_rows FROM p WHERE geohash IS NOT NULL GROUP BY geohash),
+w AS (SELECT geohash, count(*) AS n_readings, count(DISTINCT wthr_date) AS n_days FROM r GROUP BY geohash)
+SELECT coalesce(h.geohash, w.geohash) AS geohash, coalesce(n_hotel_rows, 0) AS n_hotel_rows,
+       coalesce(n_readings, 0) AS n_readings, coalesce(n_days, 0) AS n_days
+FROM h FULL OUTER JOIN w ON h.geohash = w.geohash
+"""
+
+HOTELS_WITHOUT_WEATHER_SQL = f"""
+{_BASE}
+SELECT DISTINCT id, name, geohash FROM p
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.geohash = p.geohash)
+"""
+
+MISSING_DAYS_SQL = f"""
+{_BASE},
+span AS (SELECT min(CAST(wthr_date AS DATE)) AS lo, max(CAST(wthr_date AS DATE)) AS hi FROM r),
+days AS (SELECT strftime(d, '%Y-%m-%d') AS day FROM span, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS t(d)),
+cells AS (SELECT DISTINCT geohash FROM p WHERE geohash IS NOT NULL)
+SELECT c.geohash, d.day AS missing_date FROM cells c, days d
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.geohash = c.geohash AND r.wthr_date = d.day)
+"""

@@ -133,3 +133,65 @@ def hotel_change_counts(changes: DataFrame) -> DataFrame:
     return per_hotel.groupBy("change_date", "op").agg(
         F.sum("n").alias("n_changes"), F.count(F.lit(1)).alias("n_hotels")
     )
+
+
+# Reference SQL over tables named hotels and hotel_changes.
+
+_CHANGES_SQL = """
+SELECT seq, hotel_id, upper(op) AS op, changed_at, name, country, city, address, latitude, longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS copy FROM hotel_changes) WHERE copy = 1
+"""
+
+HOTELS_CURRENT_SQL = f"""
+WITH ch AS ({_CHANGES_SQL}),
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY changed_at DESC, seq DESC) AS pick FROM ch
+  ) WHERE pick = 1
+)
+SELECT DISTINCT id, name, country, city, address, latitude, longitude FROM hotels
+WHERE id NOT IN (SELECT hotel_id FROM last)
+UNION ALL
+SELECT hotel_id AS id, name, country, city, address, latitude, longitude FROM last WHERE op <> 'D'
+"""
+
+HOTELS_HISTORY_SQL = f"""
+WITH ch AS ({_CHANGES_SQL}),
+ordered AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY hotel_id ORDER BY changed_at, seq) AS next_at,
+         row_number() OVER (PARTITION BY hotel_id ORDER BY changed_at, seq) AS pos
+  FROM ch
+),
+versions AS (
+  SELECT hotel_id AS id, seq, changed_at AS valid_from, next_at AS valid_to,
+         name, country, city, address, latitude, longitude
+  FROM ordered WHERE op <> 'D'
+),
+base AS (
+  SELECT DISTINCT h.id, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS TIMESTAMP) AS valid_from, f.changed_at AS valid_to,
+         h.name, h.country, h.city, h.address, h.latitude, h.longitude
+  FROM hotels h LEFT JOIN (SELECT hotel_id, changed_at FROM ordered WHERE pos = 1) f ON h.id = f.hotel_id
+)
+SELECT id, seq, valid_from, valid_to, valid_to IS NULL AS is_current, name, country, city, address, latitude, longitude
+FROM (SELECT * FROM base UNION ALL SELECT * FROM versions)
+"""
+
+LATE_CHANGES_SQL = f"""
+WITH ch AS ({_CHANGES_SQL}),
+b AS (
+  SELECT seq, hotel_id, changed_at,
+         max(changed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_all,
+         max(changed_at) OVER (PARTITION BY hotel_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_hotel
+  FROM ch
+)
+SELECT seq, hotel_id, changed_at,
+       CASE WHEN before_all > changed_at THEN epoch_us(before_all) - epoch_us(changed_at) ELSE 0 END AS behind_us,
+       coalesce(before_hotel > changed_at, false) AS late_for_hotel
+FROM b
+"""
+
+HOTEL_CHANGE_COUNTS_SQL = f"""
+WITH ch AS ({_CHANGES_SQL})
+SELECT strftime(changed_at, '%Y-%m-%d') AS change_date, op, count(*) AS n_changes, count(DISTINCT hotel_id) AS n_hotels
+FROM ch GROUP BY 1, 2
+"""

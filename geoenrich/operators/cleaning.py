@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.functions.coords import parse_coord
+from geoenrich.functions.coords import parse_coord, parse_coord_sql
 
 
 def drop_null_coords(hotels: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
@@ -45,3 +45,32 @@ def hotel_coords_quarantine(hotels: DataFrame) -> DataFrame:
         hotels.select("id", "latitude", "longitude", coords_problem(F.col("latitude"), F.col("longitude")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL over a table named hotels.
+
+DROP_NULL_COORDS_SQL = """
+SELECT id, name, country, city, address, latitude, longitude FROM hotels
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+DROP_NA_COORDS_SQL = """
+SELECT id, name, country, city, address, latitude, longitude FROM hotels
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 'NA' AND longitude <> 'NA'
+"""
+
+PARSE_HOTEL_COORDS_SQL = f"""
+SELECT id, {parse_coord_sql('latitude')} AS lat, {parse_coord_sql('longitude')} AS lng FROM hotels
+"""
+
+HOTEL_COORDS_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT id, latitude, longitude,
+         CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'null'
+              WHEN latitude = 'NA' OR longitude = 'NA' THEN 'na'
+              WHEN lat IS NULL OR lng IS NULL THEN 'unparsable'
+              WHEN NOT (lat BETWEEN -90 AND 90) OR NOT (lng BETWEEN -180 AND 180) THEN 'out_of_range'
+              WHEN lat = 0 AND lng = 0 THEN 'zero' END AS reason
+  FROM (SELECT *, {parse_coord_sql('latitude')} AS lat, {parse_coord_sql('longitude')} AS lng FROM hotels)
+) WHERE reason IS NOT NULL
+"""

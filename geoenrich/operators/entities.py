@@ -130,3 +130,26 @@ def adaptive_cells(prepared: DataFrame, max_hotels: int = 100, max_precision: in
         & ((F.col("n_hotels") <= max_hotels) | (F.col("precision") == max_precision))
     )
     return final.select("geohash", F.col("precision").cast("int"), F.col("n_hotels").cast("bigint"))
+
+
+# Reference SQL over a table named hotels.
+
+HOTEL_DUPLICATES_SQL = """
+WITH g AS (
+  SELECT id, count(*) AS n_rows,
+         count(DISTINCT (name, country, city, address, latitude, longitude)) AS n_distinct,
+         count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) > 1 AS d_name,
+         count(DISTINCT country) + max(CASE WHEN country IS NULL THEN 1 ELSE 0 END) > 1 AS d_country,
+         count(DISTINCT city) + max(CASE WHEN city IS NULL THEN 1 ELSE 0 END) > 1 AS d_city,
+         count(DISTINCT address) + max(CASE WHEN address IS NULL THEN 1 ELSE 0 END) > 1 AS d_address,
+         count(DISTINCT latitude) + max(CASE WHEN latitude IS NULL THEN 1 ELSE 0 END) > 1 AS d_latitude,
+         count(DISTINCT longitude) + max(CASE WHEN longitude IS NULL THEN 1 ELSE 0 END) > 1 AS d_longitude
+  FROM hotels GROUP BY id HAVING count(*) > 1
+)
+SELECT id, n_rows, n_distinct,
+       list_sort(list_filter([CASE WHEN d_address THEN 'address' END, CASE WHEN d_city THEN 'city' END,
+                              CASE WHEN d_country THEN 'country' END, CASE WHEN d_latitude THEN 'latitude' END,
+                              CASE WHEN d_longitude THEN 'longitude' END, CASE WHEN d_name THEN 'name' END],
+                             lambda x: x IS NOT NULL)) AS differing
+FROM g
+"""

@@ -205,22 +205,37 @@ SELECT address, NULL AS country, true AS any_country, match_rank, lat, lng FROM
 ) WHERE pick = 1
 """
 
-GEOCODED_HOTELS_SQL = f"""
+
+
+def geocoded_hotels_sql(source: str = "hotels") -> str:
+    """Hotel rows of ``source`` with their best candidate (NULL on a miss), as SQL."""
+    return f"""
 SELECT h.*, l.match_rank AS geo_rank, l.lat AS geo_lat, l.lng AS geo_lng
-FROM hotels h LEFT JOIN ({GEOCODE_LOOKUP_SQL}) l
+FROM {source} h LEFT JOIN ({GEOCODE_LOOKUP_SQL}) l
   ON h.address = l.address
  AND ((h.country IS NULL AND l.any_country) OR (NOT l.any_country AND h.country = l.country))
 """
 
-PREPARED_HOTELS_SQL = f"""
+
+def prepared_hotels_sql(source: str = "hotels", *, drop_missing: bool = True) -> str:
+    """Prepared hotel rows of ``source`` as SQL; ``drop_missing`` applies the NULL/'NA' rule first."""
+    clean = (
+        "latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 'NA' AND longitude <> 'NA' AND "
+        if drop_missing
+        else ""
+    )
+    return f"""
 SELECT id, name, country, city, address,
        CAST(geo_lat AS VARCHAR) AS latitude, CAST(geo_lng AS VARCHAR) AS longitude,
        {geohash_sql('geo_lat', 'geo_lng')} AS geohash
-FROM ({GEOCODED_HOTELS_SQL})
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 'NA' AND longitude <> 'NA'
-  AND geo_lat IS NOT NULL
+FROM ({geocoded_hotels_sql(source)})
+WHERE {clean}geo_lat IS NOT NULL
 """
 
+
+GEOCODED_HOTELS_SQL = geocoded_hotels_sql()
+PREPARED_HOTELS_SQL = prepared_hotels_sql()
+
 GEOCODE_ADDRESSES_SQL = f"SELECT id, address, country, geo_rank, geo_lat, geo_lng FROM ({GEOCODED_HOTELS_SQL})"
 
 KEEP_GEOCODABLE_SQL = f"""
@@ -275,3 +290,7 @@ FROM v JOIN ({GEOCODE_LOOKUP_SQL}) l
   ON v.address = l.address
  AND ((v.country IS NULL AND l.any_country) OR (NOT l.any_country AND v.country = l.country))
 """
+
+HOTELS_INGEST_SQL = """
+SELECT id, name, country, city, address, latitude, longitude, CAST(NULL AS VARCHAR) AS geohash FROM hotels
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.geohash import valid_position
+from geoenrich.operators.spatial import VALID_READINGS_SQL
 from geoenrich.schemas import WEATHER_COLUMNS
 
 # Largest allowed gap between a Fahrenheit reading and its Celsius reading converted, in degrees F.
@@ -129,3 +130,69 @@ def reading_anomalies(readings: DataFrame, min_readings: int = 5, max_deviation_
         .where(F.abs(deviation) > F.lit(max_deviation_c))
         .select("geohash", "wthr_date", "lng", "lat", "avg_tmpr_c", "median_c", deviation.alias("deviation_c"))
     )
+
+
+# Reference SQL over a table named weather.
+
+WEATHER_DEDUP_SQL = """
+SELECT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day, count(*) AS n_copies
+FROM weather GROUP BY ALL
+"""
+
+WEATHER_DISTINCT_SQL = "SELECT DISTINCT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day FROM weather"
+
+_FINITE_SQL = "({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
+_MISMATCH_SQL = (
+    f"({_FINITE_SQL.format(c='avg_tmpr_f')} AND {_FINITE_SQL.format(c='avg_tmpr_c')} "
+    "AND abs(avg_tmpr_f - (avg_tmpr_c * 9 / 5 + 32)) > 0.5)"
+)
+
+WEATHER_QUALITY_REPORT_SQL = f"""
+WITH d AS ({WEATHER_DEDUP_SQL})
+SELECT wthr_date, sum(n_copies) AS n_rows,
+       sum(CASE WHEN coalesce(lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180, false) THEN 0 ELSE n_copies END) AS n_bad_position,
+       sum(CASE WHEN avg_tmpr_f IS NULL OR avg_tmpr_c IS NULL THEN n_copies ELSE 0 END) AS n_null_temp,
+       sum(CASE WHEN coalesce(isnan(avg_tmpr_f) OR isnan(avg_tmpr_c), false) THEN n_copies ELSE 0 END) AS n_nan_temp,
+       sum(CASE WHEN coalesce({_MISMATCH_SQL}, false) THEN n_copies ELSE 0 END) AS n_unit_mismatch,
+       sum(CASE WHEN coalesce(regexp_matches(month, '^0[0-9]') OR regexp_matches(day, '^0[0-9]'), false) THEN n_copies ELSE 0 END) AS n_padded,
+       sum(n_copies - 1) AS n_repeats
+FROM d GROUP BY wthr_date
+"""
+
+WEATHER_UNIT_CHECK_SQL = f"""
+SELECT lng, lat, wthr_date, avg_tmpr_f, avg_tmpr_c, avg_tmpr_f - (avg_tmpr_c * 9 / 5 + 32) AS gap_f,
+       abs(avg_tmpr_c - (avg_tmpr_f * 9 / 5 + 32)) <= 0.5 AS swapped
+FROM weather WHERE {_MISMATCH_SQL}
+"""
+
+WEATHER_DATE_CONSISTENCY_SQL = """
+WITH g AS (SELECT wthr_date, year, month, day, count(*) AS n_rows FROM weather GROUP BY ALL),
+t AS (
+  SELECT *, CASE WHEN regexp_matches(wthr_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_cast(wthr_date AS DATE) END AS d,
+         try_cast(year AS INTEGER) AS y, try_cast(month AS INTEGER) AS m, try_cast(day AS INTEGER) AS dd
+  FROM g
+)
+SELECT wthr_date, year, month, day, n_rows,
+       coalesce(d IS NOT NULL AND year(d) = y AND month(d) = m AND day(d) = dd, false) AS consistent,
+       coalesce(d IS NOT NULL AND year(d) = y AND month(d) = m AND day(d) = dd
+                AND year = CAST(y AS VARCHAR) AND month = CAST(m AS VARCHAR) AND day = CAST(dd AS VARCHAR), false) AS canonical
+FROM t
+"""
+
+WEATHER_POSITION_CONFLICTS_SQL = f"""
+WITH r AS ({VALID_READINGS_SQL})
+SELECT lat, lng, wthr_date, count(*) AS n_rows, count(DISTINCT (avg_tmpr_f, avg_tmpr_c)) AS n_distinct,
+       min(avg_tmpr_c) AS min_tmpr_c, max(avg_tmpr_c) AS max_tmpr_c
+FROM r GROUP BY lat, lng, wthr_date HAVING count(DISTINCT (avg_tmpr_f, avg_tmpr_c)) > 1
+"""
+
+READING_ANOMALIES_SQL = f"""
+WITH r AS ({VALID_READINGS_SQL}),
+m AS (
+  SELECT geohash, wthr_date, median(avg_tmpr_c) AS median_c FROM r
+  GROUP BY geohash, wthr_date HAVING count(*) >= 5
+)
+SELECT r.geohash, r.wthr_date, r.lng, r.lat, r.avg_tmpr_c, m.median_c, r.avg_tmpr_c - m.median_c AS deviation_c
+FROM r JOIN m ON r.geohash = m.geohash AND r.wthr_date = m.wthr_date
+WHERE abs(r.avg_tmpr_c - m.median_c) > 8.0
+"""

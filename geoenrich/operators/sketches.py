@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
+from geoenrich.operators.spatial import VALID_READINGS_SQL
+
 # log2 of the HyperLogLog register count: 2^14 registers give about 0.8% relative
 # standard error, so a 5% error is a six-sigma event; small sets are counted exactly.
 HLL_LG_K = 14
@@ -58,3 +61,16 @@ def weather_sample(weather: DataFrame, fraction: float = 0.01, seed: int = 42) -
     The same seed on the same input layout gives the same rows.
     """
     return weather.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Reference SQL with exact counts; the sketches must agree with it within their error bounds.
+
+APPROX_HOTELS_PER_CELL_SQL = f"""
+SELECT geohash, count(DISTINCT id) AS approx_ids FROM ({PREPARED_HOTELS_SQL})
+WHERE geohash IS NOT NULL GROUP BY geohash
+"""
+
+APPROX_HEAVY_CELLS_SQL = f"""
+WITH r AS ({VALID_READINGS_SQL}), c AS (SELECT geohash, count(*) AS approx_readings FROM r GROUP BY geohash)
+SELECT geohash, approx_readings FROM c WHERE approx_readings >= 0.01 * (SELECT count(*) FROM r)
+"""

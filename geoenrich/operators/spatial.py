@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.functions.coords import parse_coord
+from geoenrich.functions.coords import parse_coord, parse_coord_sql
 from geoenrich.functions.geohash import DEFAULT_PRECISION, geohash, valid_position
 from geoenrich.functions.geohash import geohash_sql
+from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
 from geoenrich.schemas import WEATHER_COLUMNS
 
 
@@ -120,3 +121,20 @@ WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180
 """
 
 GEOHASH_WEATHER_SQL = f"SELECT lng, lat, wthr_date, {geohash_sql('lat', 'lng')} AS geohash FROM weather"
+
+GEOHASH_HOTELS_SQL = f"""
+SELECT id, latitude, longitude,
+       {geohash_sql(parse_coord_sql('latitude'), parse_coord_sql('longitude'))} AS geohash
+FROM hotels
+"""
+
+WEATHER_INGEST_SQL = VALID_READINGS_SQL
+
+_JOIN_SQL = f"""
+WITH r AS ({VALID_READINGS_SQL}), h AS ({PREPARED_HOTELS_SQL})
+SELECT r.geohash, r.lng, r.lat, r.avg_tmpr_f, r.avg_tmpr_c, r.year, r.month, r.day, h.id, h.name
+FROM r {{kind}} JOIN h ON r.geohash = h.geohash
+"""
+
+WEATHER_HOTEL_LEFT_JOIN_SQL = _JOIN_SQL.format(kind="LEFT")
+WEATHER_HOTEL_MATCHED_JOIN_SQL = _JOIN_SQL.format(kind="INNER")

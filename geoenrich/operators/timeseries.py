@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich.operators.aggregates import hotel_cell_keys, reading_date
+from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
+from geoenrich.operators.spatial import VALID_READINGS_SQL
 
 
 def cell_day_values(readings: DataFrame) -> DataFrame:
@@ -116,3 +118,67 @@ def warm_streaks(prepared: DataFrame, readings: DataFrame, threshold_c: float =
         F.col("n_warm_days").cast("int").alias("n_warm_days"),
     )
     return _with_names(per_cell, prepared).select("name", "geohash", "longest", "start_date", "n_warm_days")
+
+
+# Reference SQL over tables named hotels, weather and gazetteer.
+
+_DAY_VALUES = f"""
+WITH p AS ({PREPARED_HOTELS_SQL}), r AS ({VALID_READINGS_SQL}),
+dv AS (
+  SELECT h.name, r.geohash, r.wthr_date, avg(r.avg_tmpr_c) AS tmpr_c,
+         date_diff('day', DATE '1970-01-01', CAST(r.wthr_date AS DATE)) AS dn
+  FROM r JOIN (SELECT DISTINCT name, geohash FROM p) h ON r.geohash = h.geohash
+  GROUP BY h.name, r.geohash, r.wthr_date
+)"""
+
+HOTTEST_HOTELS_PER_DAY_SQL = f"""
+{_DAY_VALUES}
+SELECT * FROM (
+  SELECT wthr_date, CAST(rank() OVER (PARTITION BY wthr_date ORDER BY tmpr_c DESC) AS INTEGER) AS rank,
+         name, geohash, tmpr_c
+  FROM dv
+) WHERE rank <= 10
+"""
+
+HOTEL_TEMPERATURE_RANK_IN_COUNTRY_SQL = f"""
+WITH p AS ({PREPARED_HOTELS_SQL}), r AS ({VALID_READINGS_SQL}),
+hs AS (SELECT DISTINCT id, country, geohash FROM p WHERE country IS NOT NULL AND geohash IS NOT NULL),
+season AS (SELECT geohash, avg(avg_tmpr_c) AS season_c FROM r GROUP BY geohash)
+SELECT country, id, hs.geohash, season_c,
+       CAST(dense_rank() OVER (PARTITION BY country ORDER BY season_c DESC) AS INTEGER) AS rank
+FROM hs JOIN season ON hs.geohash = season.geohash
+"""
+
+HOTEL_WEATHER_ROLLING_7D_SQL = f"""
+{_DAY_VALUES}
+SELECT name, geohash, wthr_date, tmpr_c,
+       avg(tmpr_c) OVER w AS roll7_c, CAST(count(*) OVER w AS INTEGER) AS n_days
+FROM dv
+WINDOW w AS (PARTITION BY name, geohash ORDER BY dn RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+HOTEL_WEATHER_DAY_CHANGE_SQL = f"""
+{_DAY_VALUES}
+SELECT a.name, a.geohash, a.wthr_date, a.tmpr_c, a.tmpr_c - b.tmpr_c AS delta_c
+FROM dv a LEFT JOIN dv b
+  ON a.name IS NOT DISTINCT FROM b.name AND a.geohash = b.geohash AND b.dn = a.dn - 1
+"""
+
+WARM_STREAKS_SQL = f"""
+{_DAY_VALUES},
+warm AS (
+  SELECT *, dn - row_number() OVER (PARTITION BY name, geohash ORDER BY dn) AS island
+  FROM dv WHERE tmpr_c >= 25
+),
+runs AS (
+  SELECT name, geohash, count(*) AS length, min(dn) AS start_dn, min(wthr_date) AS start_date
+  FROM warm GROUP BY name, geohash, island
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY name, geohash ORDER BY length DESC, start_dn) AS pick,
+         sum(length) OVER (PARTITION BY name, geohash) AS n_warm
+  FROM runs
+)
+SELECT name, geohash, CAST(length AS INTEGER) AS longest, start_date, CAST(n_warm AS INTEGER) AS n_warm_days
+FROM ranked WHERE pick = 1
+"""

@@ -33,3 +33,10 @@ def write_weather_partitioned(df: DataFrame, path: str) -> None:
 def read_weather_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a year/month/day layout back with partition discovery (parts become integers)."""
     return spark.read.option("basePath", path).parquet(path)
+
+
+# Reference SQL over a table named weather: rows per date as partition discovery reads the parts back.
+WEATHER_PARTITIONED_STORE_SQL = """
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day, count(*) AS n_rows
+FROM weather GROUP BY 1, 2, 3
+"""
