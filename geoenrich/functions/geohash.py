@@ -4,11 +4,12 @@ A geohash halves the longitude and latitude ranges in turn, longitude first, and
 writes the resulting bits five at a time in a base-32 alphabet. A value exactly on
 a midpoint goes to the upper half, so ``(0, 0)`` is ``s000`` at precision 4.
 
-Everything here is built from ``floor``, shifts, masks, ``conv`` and
-``translate``, so it stays inside whole-stage code generation; no Python runs
-per row. The cell index is computed as ``floor(lng / width)`` plus an offset,
-never as ``floor((lng + 180) / 360 * 2^n)``: the addition rounds and moves points
-that lie near a border into the wrong cell.
+Everything here is built from ``floor``, shifts, masks and ``substr``, so it
+stays inside whole-stage code generation; no Python runs per row, and each
+index appears once per character, which keeps the generated code small. The
+cell index is computed as ``floor(lng / width)`` plus an offset, never as
+``floor((lng + 180) / 360 * 2^n)``: the addition rounds and moves points that
+lie near a border into the wrong cell.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from pyspark.sql import functions as F
 # The geohash base-32 alphabet: digits, then lower-case letters without a, i, l and o.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
-# The digits Spark's conv() writes for base 32, in value order.
-_CONV_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
-
 MIN_PRECISION = 1
 MAX_PRECISION = 12
 DEFAULT_PRECISION = 4
@@ -62,39 +60,77 @@ def lat_index(lat: Column, precision: int = DEFAULT_PRECISION) -> Column:
     return F.least(F.floor(lat / F.lit(height)) + F.lit(1 << (ny - 1)), F.lit((1 << ny) - 1))
 
 
-def _spread_bits(v: Column) -> Column:
-    """Move bit i of a value below 2^32 to bit 2i (a Morton spread)."""
-    masks = (
-        (16, 0x0000FFFF0000FFFF),
-        (8, 0x00FF00FF00FF00FF),
-        (4, 0x0F0F0F0F0F0F0F0F),
-        (2, 0x3333333333333333),
-        (1, 0x5555555555555555),
-    )
-    out = v.cast("bigint")
-    for shift, mask in masks:
-        out = out.bitwiseOR(F.shiftleft(out, shift)).bitwiseAND(F.lit(mask))
-    return out
-
+def _char_layout(precision: int, c: int) -> tuple[int, int, int, int, str]:
+    """Where character ``c`` takes its bits: (x shift, x bits, y shift, y bits, lookup alphabet).
 
-def cell_code(x: Column, y: Column, precision: int = DEFAULT_PRECISION) -> Column:
-    """Interleave longitude index ``x`` and latitude index ``y`` into the 5p-bit cell code."""
+    Bit ``k`` of the code, counted from the most significant, comes from
+    longitude when ``k`` is even and latitude when odd, so the five bits of one
+    character are a contiguous run of x bits interleaved with a contiguous run of
+    y bits. The run of x bits followed by the run of y bits, read as a number,
+    indexes ``alphabet``: the geohash alphabet reordered for that interleaving.
+    """
     nx, ny = bit_counts(precision)
-    sx, sy = _spread_bits(x), _spread_bits(y)
-    if nx == ny:
-        return F.shiftleft(sx, 1).bitwiseOR(sy)
-    return sx.bitwiseOR(F.shiftleft(sy, 1))
+    ks = range(5 * c, 5 * c + 5)
+    xj = [k // 2 for k in ks if k % 2 == 0]
+    yj = [k // 2 for k in ks if k % 2 == 1]
+    cx, cy = len(xj), len(yj)
+    alphabet = []
+    for v in range(32):
+        xbits, ybits = v >> cy, v & ((1 << cy) - 1)
+        value = 0
+        xi, yi = cx - 1, cy - 1
+        for k in ks:
+            if k % 2 == 0:
+                bit, xi = (xbits >> xi) & 1, xi - 1
+            else:
+                bit, yi = (ybits >> yi) & 1, yi - 1
+            value = (value << 1) | bit
+        alphabet.append(GEOHASH_ALPHABET[value])
+    return nx - (xj[-1] + 1), cx, ny - (yj[-1] + 1), cy, "".join(alphabet)
+
 
+def geohash_from_indexes(x: Column, y: Column, precision: int = DEFAULT_PRECISION) -> Column:
+    """Geohash text of the cell with longitude index ``x`` and latitude index ``y``.
 
-def code_to_text(code: Column, precision: int = DEFAULT_PRECISION) -> Column:
-    """Write a cell code as ``precision`` geohash characters."""
-    digits = F.translate(F.conv(code.cast("string"), 10, 32), _CONV_BASE32_DIGITS, GEOHASH_ALPHABET)
-    return F.lpad(digits, _check_precision(precision), "0")
+    Each character is one lookup: a few bits of ``x`` and a few of ``y`` form an
+    index into an alphabet reordered for that character. The expression refers
+    to ``x`` and ``y`` once per character, so it grows linearly with precision.
+    """
+    chars = []
+    for c in range(_check_precision(precision)):
+        sx, cx, sy, cy, alphabet = _char_layout(precision, c)
+        xs = F.shiftright(x.cast("bigint"), sx).bitwiseAND(F.lit((1 << cx) - 1))
+        ys = F.shiftright(y.cast("bigint"), sy).bitwiseAND(F.lit((1 << cy) - 1))
+        index = F.shiftleft(xs, cy).bitwiseOR(ys)
+        chars.append(F.substr(F.lit(alphabet), (index + F.lit(1)).cast("int"), F.lit(1)))
+    return F.concat(*chars)
 
 
-def geohash_from_indexes(x: Column, y: Column, precision: int = DEFAULT_PRECISION) -> Column:
-    """Geohash text of the cell with longitude index ``x`` and latitude index ``y``."""
-    return code_to_text(cell_code(x, y, precision), precision)
+def cell_index(lat: Column, lng: Column, precision: int = DEFAULT_PRECISION) -> Column:
+    """The cell of a valid position as one integer: longitude index above latitude index.
+
+    Grouping or joining on this integer is cheaper than on geohash text, and the
+    text is then written once per group with ``geohash_of_index``.
+    """
+    _, ny = bit_counts(precision)
+    return F.shiftleft(lng_index(lng, precision).cast("bigint"), ny).bitwiseOR(lat_index(lat, precision).cast("bigint"))
+
+
+def index_x(index: Column, precision: int = DEFAULT_PRECISION) -> Column:
+    """Longitude index of a ``cell_index`` value."""
+    _, ny = bit_counts(precision)
+    return F.shiftright(index, ny)
+
+
+def index_y(index: Column, precision: int = DEFAULT_PRECISION) -> Column:
+    """Latitude index of a ``cell_index`` value."""
+    _, ny = bit_counts(precision)
+    return index.bitwiseAND(F.lit((1 << ny) - 1))
+
+
+def geohash_of_index(index: Column, precision: int = DEFAULT_PRECISION) -> Column:
+    """Geohash text of a ``cell_index`` value."""
+    return geohash_from_indexes(index_x(index, precision), index_y(index, precision), precision)
 
 
 def geohash(lat: Column, lng: Column, precision: int = DEFAULT_PRECISION) -> Column:

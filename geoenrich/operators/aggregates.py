@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.functions.geohash import DEFAULT_PRECISION, cell_index, geohash_of_index
 from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
 from geoenrich.operators.spatial import VALID_READINGS_SQL
 from geoenrich.schemas import DATE_PARTS
@@ -19,14 +20,35 @@ from geoenrich.schemas import DATE_PARTS
 _MEASURES = (("avg_tmpr_f", "avg_tmpr_f"), ("avg_tmpr_c", "avg_tmpr_c"), ("lng", "avg_lng"), ("lat", "avg_lat"))
 
 
-def cell_sums(readings: DataFrame, keys) -> DataFrame:
-    """Count and sums of the four measures per cell and ``keys``; the mergeable form of a mean."""
-    return readings.groupBy("geohash", *keys).agg(
+def group_by_cell(readings: DataFrame, *keys, precision: int = DEFAULT_PRECISION):
+    """Group valid readings by their integer cell ``_cell`` and ``keys``.
+
+    Grouping on the packed cell index builds no string per reading; ``cell_text``
+    turns ``_cell`` into geohash text once per group afterwards.
+    """
+    return readings.withColumn("_cell", cell_index(F.col("lat"), F.col("lng"), precision)).groupBy("_cell", *keys)
+
+
+def cell_text(df: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """``df`` with its ``_cell`` column replaced, in place, by the ``geohash`` text."""
+    return df.select(
+        *[geohash_of_index(F.col(c), precision).alias("geohash") if c == "_cell" else F.col(c) for c in df.columns]
+    )
+
+
+def cell_index_sums(readings: DataFrame, keys, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Count and sums of the four measures per integer cell ``_cell`` and ``keys``."""
+    return group_by_cell(readings, *keys, precision=precision).agg(
         F.count(F.lit(1)).alias("n_readings"),
         *[F.sum(src).alias(f"sum_{src}") for src, _ in _MEASURES],
     )
 
 
+def cell_sums(readings: DataFrame, keys, precision: int = DEFAULT_PRECISION) -> DataFrame:
+    """Count and sums of the four measures per cell and ``keys``; the mergeable form of a mean."""
+    return cell_text(cell_index_sums(readings, keys, precision), precision)
+
+
 def means_from_sums() -> list[Column]:
     """The four plain means from ``cell_sums`` columns, named as in the result."""
     return [(F.col(f"sum_{src}") / F.col("n_readings")).alias(dst) for src, dst in _MEASURES]
@@ -75,8 +97,10 @@ def hotel_weather_monthly(prepared: DataFrame, readings: DataFrame) -> DataFrame
     Readings are reduced per cell and date, then per cell and month, before the
     join with hotel names; the day count comes from the first level for free.
     """
-    per_day = readings.groupBy("geohash", "wthr_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("avg_tmpr_f").alias("sf"), F.sum("avg_tmpr_c").alias("sc")
+    per_day = cell_text(
+        group_by_cell(readings, "wthr_date").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("avg_tmpr_f").alias("sf"), F.sum("avg_tmpr_c").alias("sc")
+        )
     )
     d = reading_date()
     per_month = (
@@ -96,13 +120,14 @@ def hotel_weather_monthly(prepared: DataFrame, readings: DataFrame) -> DataFrame
 
 
 def _cell_date_sums(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("geohash", "wthr_date").agg(
+    sums = group_by_cell(readings, "wthr_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("avg_tmpr_c").alias("sc"),
         F.sum("avg_tmpr_f").alias("sf"),
         F.min("avg_tmpr_c").alias("min_c"),
         F.max("avg_tmpr_c").alias("max_c"),
     )
+    return cell_text(sums)
 
 
 def country_daily_weather(prepared: DataFrame, readings: DataFrame) -> DataFrame:
@@ -153,8 +178,10 @@ def city_weather_summary(prepared: DataFrame, readings: DataFrame) -> DataFrame:
 def weather_cube_country_month(prepared: DataFrame, readings: DataFrame) -> DataFrame:
     """Mean temperature of (reading, hotel country in its cell) pairs by country and month, with all subtotals."""
     cells = prepared.where(F.col("country").isNotNull() & F.col("geohash").isNotNull()).select("country", "geohash").distinct()
-    per_month = readings.groupBy("geohash", F.month(reading_date()).alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("avg_tmpr_c").alias("sc")
+    per_month = cell_text(
+        group_by_cell(readings, F.month(reading_date()).alias("month")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("avg_tmpr_c").alias("sc")
+        )
     )
     return (
         per_month.join(cells, "geohash")
@@ -215,10 +242,10 @@ def hotels_per_cell(prepared: DataFrame) -> DataFrame:
 def cell_coverage(prepared: DataFrame, readings: DataFrame) -> DataFrame:
     """Per cell with hotels or readings: hotel rows, readings and reading days (0 when none)."""
     hotel_side = prepared.where(F.col("geohash").isNotNull()).groupBy("geohash").agg(F.count(F.lit(1)).alias("n_hotel_rows"))
-    reading_side = (
-        readings.groupBy("geohash", "wthr_date")
+    reading_side = cell_text(
+        group_by_cell(readings, "wthr_date")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("geohash")
+        .groupBy("_cell")
         .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_days"))
     )
     return hotel_side.join(reading_side, "geohash", "full").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.functions.geohash import valid_position
+from geoenrich.functions.geohash import cell_index, geohash_of_index, valid_position
 from geoenrich.operators.spatial import VALID_READINGS_SQL
 from geoenrich.schemas import WEATHER_COLUMNS
 
@@ -114,21 +114,30 @@ def reading_anomalies(readings: DataFrame, min_readings: int = 5, max_deviation_
     aggregation, so a busy cell costs memory per distinct temperature, not per
     reading. The medians then join back to the readings by (cell, date).
     """
+    keyed = readings.withColumn("_cell", cell_index(F.col("lat"), F.col("lng")))
     medians = (
-        readings.groupBy("geohash", "wthr_date")
+        keyed.groupBy("_cell", "wthr_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY avg_tmpr_c)").alias("lo"),
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY avg_tmpr_c DESC)").alias("hi"),
         )
         .where(F.col("n") >= min_readings)
-        .select("geohash", "wthr_date", ((F.col("lo") + F.col("hi")) / 2).alias("median_c"))
+        .select("_cell", "wthr_date", ((F.col("lo") + F.col("hi")) / 2).alias("median_c"))
     )
     deviation = F.col("avg_tmpr_c") - F.col("median_c")
     return (
-        readings.join(medians, ["geohash", "wthr_date"])
+        keyed.join(medians, ["_cell", "wthr_date"])
         .where(F.abs(deviation) > F.lit(max_deviation_c))
-        .select("geohash", "wthr_date", "lng", "lat", "avg_tmpr_c", "median_c", deviation.alias("deviation_c"))
+        .select(
+            geohash_of_index(F.col("_cell")).alias("geohash"),
+            "wthr_date",
+            "lng",
+            "lat",
+            "avg_tmpr_c",
+            "median_c",
+            deviation.alias("deviation_c"),
+        )
     )
 
 

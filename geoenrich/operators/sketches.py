@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.operators.aggregates import cell_text, group_by_cell
 from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
 from geoenrich.operators.spatial import VALID_READINGS_SQL
 
@@ -46,7 +47,7 @@ def approx_heavy_cells(readings: DataFrame, share: float = 0.01) -> DataFrame:
     the per-cell table, which has at most 32^4 = 1,048,576 rows at precision 4, so
     it fits one task whatever the size of the input.
     """
-    per_cell = readings.groupBy("geohash").agg(F.count(F.lit(1)).alias("approx_readings"))
+    per_cell = cell_text(group_by_cell(readings).agg(F.count(F.lit(1)).alias("approx_readings")))
     total = F.sum("approx_readings").over(Window.partitionBy())
     return (
         per_cell.withColumn("total", total)

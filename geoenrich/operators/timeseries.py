@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.operators.aggregates import hotel_cell_keys, reading_date
+from geoenrich.operators.aggregates import cell_text, group_by_cell, hotel_cell_keys, reading_date
 from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
 from geoenrich.operators.spatial import VALID_READINGS_SQL
 
 
 def cell_day_values(readings: DataFrame) -> DataFrame:
     """Mean ``avg_tmpr_c`` per (cell, wthr_date) with the date as a day number."""
-    return readings.groupBy("geohash", "wthr_date").agg(F.avg("avg_tmpr_c").alias("tmpr_c")).withColumn(
+    return cell_text(group_by_cell(readings, "wthr_date").agg(F.avg("avg_tmpr_c").alias("tmpr_c"))).withColumn(
         "day_no", F.unix_date(reading_date())
     )
 
@@ -57,7 +57,7 @@ def hotel_temperature_rank_in_country(prepared: DataFrame, readings: DataFrame)
         .select("id", "country", "geohash")
         .distinct()
     )
-    season = readings.groupBy("geohash").agg(F.avg("avg_tmpr_c").alias("season_c"))
+    season = cell_text(group_by_cell(readings).agg(F.avg("avg_tmpr_c").alias("season_c")))
     placed = hotels.join(season, "geohash")
     values = placed.select("country", "season_c").distinct()
     ranks = values.withColumn(

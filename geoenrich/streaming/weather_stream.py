@@ -71,7 +71,7 @@ def weather_stream_cell_daily(
     stream = read_weather_stream(spark, source, files_per_batch)
     start_quarantine(stream, f"{store}/quarantine", f"{checkpoint}/quarantine", precision=precision, available_now=available_now)
     valid = validate_readings(stream, precision).where(F.col("reason").isNull())
-    sums = cell_sums(valid, DATE_PARTS)
+    sums = cell_sums(valid, DATE_PARTS, precision)
     result_path = f"{store}/result"
 
     def merge(batch: DataFrame, _epoch: int) -> None:
@@ -110,7 +110,7 @@ def hotel_weather_stream(
     names = hotel_cell_keys(prepared, "name")
     stream = read_weather_stream(spark, source, files_per_batch)
     valid = validate_readings(stream, precision).where(F.col("reason").isNull())
-    sums = cell_sums(valid, DATE_PARTS)
+    sums = cell_sums(valid, DATE_PARTS, precision)
     result_path = f"{store}/result"
 
     def merge(batch: DataFrame, _epoch: int) -> None:
