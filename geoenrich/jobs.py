@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.operators import aggregates, changes, cleaning, entities, geocoding, proximity, quality, sketches, spatial, timeseries
+from geoenrich.operators import (
+    aggregates,
+    changes,
+    cleaning,
+    entities,
+    gapfill,
+    geocoding,
+    proximity,
+    quality,
+    sketches,
+    spatial,
+    timeseries,
+)
 from geoenrich.plans import hotel_weather
 from geoenrich.schemas import DATE_PARTS, HOTEL_COLUMNS
 from geoenrich.sources import tables
@@ -334,3 +346,18 @@ def hotel_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.chain_sizes(tables.hotels(spark, data_dir))
+
+
+# Estimating weather where there is none.
+
+
+def temperature_gap_fill_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the temperature model, store it, and write and return estimates for missing hotel cell days.
+
+    The model goes to ``<out>/model`` (Spark ML format) and the estimates to
+    ``<out>/estimates``; both replace earlier output.
+    """
+    out = _out(spark, "temperature_gap_fill_model", out_dir)
+    model, estimates = gapfill.temperature_gap_fill(prepared_hotels(spark, data_dir), readings(spark, data_dir))
+    model.write().overwrite().save(f"{out}/model")
+    return _write_table(estimates, f"{out}/estimates")
