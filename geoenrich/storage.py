@@ -67,8 +67,16 @@ def write_sorted_single_file(df: DataFrame, path: str, sort_cols) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for; keep all others."""
+def replace_partitions(df: DataFrame, path: str, partition_cols, *, rebalance: bool = True) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for; keep all others.
+
+    With ``rebalance`` rows are first clustered by the partition columns with a
+    rebalance, so each partition is written by few tasks (few files) while
+    adaptive execution still splits a partition too large for one task. Pass
+    ``rebalance=False`` when ``df`` is already clustered.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -99,7 +107,7 @@ def upsert_partitions(updates: DataFrame, path: str, key_cols, partition_cols, s
 
     Only partitions that ``updates`` touches are read and rewritten: their stored
     rows lose the keys being updated, gain the updated rows, and replace the old
-    partitions in one dynamic overwrite. Updates carry whole new values, so
+    partitions in one dynamic overwrite, one file per partition. Updates carry whole new values, so
     applying the same updates twice leaves the same table. The merged rows are
     checkpointed first, because a job may not overwrite partitions it is reading.
     """
@@ -113,8 +121,11 @@ def upsert_partitions(updates: DataFrame, path: str, key_cols, partition_cols, s
         for c in key_cols:
             cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
             same_key = cond if same_key is None else same_key & cond
-        kept = stored.join(keys, same_key, "left_anti")
-        merged = cut_lineage(kept.unionByName(updates))
+        merged = stored.join(keys, same_key, "left_anti").unionByName(updates)
     else:
         merged = updates
-    replace_partitions(merged, path, partition_cols)
+    # One row per key: a partition's rows fit one task, which then writes one file
+    # per partition. An explicit repartition, because streaming micro-batches drop
+    # rebalance hints.
+    merged = cut_lineage(merged.repartition(*partition_cols))
+    replace_partitions(merged, path, partition_cols, rebalance=False)

@@ -48,7 +48,7 @@ def load_hotel_table(hotels: DataFrame, path: str, buckets: int = HOTEL_BUCKETS)
         F.lit(False).alias("deleted"),
         _bucket(F.col("id"), buckets).alias("bucket"),
     )
-    base.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    base.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def merge_changes(changes: DataFrame, path: str, buckets: int = HOTEL_BUCKETS) -> None:
@@ -75,8 +75,11 @@ def merge_changes(changes: DataFrame, path: str, buckets: int = HOTEL_BUCKETS) -
         .drop("stored_v")
     )
     kept = stored.join(newer.select("id"), "id", "left_anti")
-    merged = cut_lineage(kept.unionByName(newer.select(*[f.name for f in STORED_HOTEL_SCHEMA.fields])))
-    replace_partitions(merged, path, ["bucket"])
+    merged = kept.unionByName(newer.select(*[f.name for f in STORED_HOTEL_SCHEMA.fields]))
+    # Clustered explicitly, because streaming micro-batches drop rebalance hints:
+    # each touched bucket is rewritten as one file.
+    merged = cut_lineage(merged.repartition("bucket"))
+    replace_partitions(merged, path, ["bucket"], rebalance=False)
 
 
 def current_hotels(spark: SparkSession, path: str) -> DataFrame:
