@@ -3,14 +3,16 @@
 Two tables live under one store folder, both partitioned by the readings' date
 parts (as text):
 
-* ``readings`` — every batch received, also partitioned by batch id, so that
-  loading a batch again overwrites its own files instead of adding copies;
+* ``cell_sums`` — for every batch received, the count and measure sums of its
+  valid readings per (cell, date parts), also partitioned by batch id, so that
+  loading a batch again overwrites its own rows instead of adding copies;
 * ``result`` — the daily result, one partition per (year, month, day).
 
-For each batch, the dates it holds are recomputed from all readings received for
-those dates (a semi-join on the date parts prunes the other partitions), and
-their result partitions are replaced whole; other dates are untouched. Because
-readings are only ever added, a recomputed date has at least the keys it had.
+Sums merge by addition, so the store never keeps readings: it grows with cells
+times dates per batch, not with the readings. For each batch, the dates it holds
+are recomputed by adding the sums of all batches for those dates (a semi-join on
+the date parts prunes the other partitions), and their result partitions are
+replaced whole; other dates are untouched.
 """
 
 from __future__ import annotations
@@ -20,17 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoenrich.functions.geohash import DEFAULT_PRECISION
+from geoenrich.operators.aggregates import cell_sums, hotel_cell_keys, means_from_sums
 from geoenrich.operators.spatial import valid_readings
-from geoenrich.plans.hotel_weather import hotel_weather_daily
-from geoenrich.schemas import DATE_PARTS, RESULT_COLUMNS, RESULT_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
+from geoenrich.schemas import DATE_PARTS, RESULT_COLUMNS, RESULT_SCHEMA
 from geoenrich.storage import path_exists, read_with_schema, replace_partitions
 
-_RECEIVED_SCHEMA = T.StructType(WEATHER_SCHEMA.fields + [T.StructField("batch_id", T.StringType(), True)])
+_SUM_COLUMNS = ("sum_avg_tmpr_f", "sum_avg_tmpr_c", "sum_lng", "sum_lat")
 
+CELL_SUMS_SCHEMA = T.StructType(
+    [T.StructField("geohash", T.StringType(), True)]
+    + [T.StructField(c, T.StringType(), True) for c in DATE_PARTS]
+    + [T.StructField("n_readings", T.LongType(), True)]
+    + [T.StructField(c, T.DoubleType(), True) for c in _SUM_COLUMNS]
+    + [T.StructField("batch_id", T.StringType(), True)]
+)
 
-def received_readings(spark: SparkSession, store: str) -> DataFrame:
-    """All readings received so far, repeats across different batches included."""
-    return read_with_schema(spark, f"{store}/readings", _RECEIVED_SCHEMA).select(*WEATHER_COLUMNS)
+
+def stored_cell_sums(spark: SparkSession, store: str) -> DataFrame:
+    """Per-batch cell sums received so far."""
+    return read_with_schema(spark, f"{store}/cell_sums", CELL_SUMS_SCHEMA)
 
 
 def stored_result(spark: SparkSession, store: str) -> DataFrame:
@@ -53,10 +63,17 @@ def merge_daily_batch(
     ``batch_id`` names the batch; loading the same batch again under the same id
     changes nothing.
     """
-    recorded = batch.select(*WEATHER_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-    replace_partitions(recorded, f"{store}/readings", [*DATE_PARTS, "batch_id"])
-    touched = batch.select(*DATE_PARTS).distinct()
-    relevant = received_readings(spark, store).join(touched, list(DATE_PARTS), "left_semi")
-    fresh = hotel_weather_daily(prepared, valid_readings(relevant, precision))
+    sums = cell_sums(valid_readings(batch, precision), DATE_PARTS, precision).withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(sums, f"{store}/cell_sums", [*DATE_PARTS, "batch_id"])
+    received = stored_cell_sums(spark, store)
+    touched = received.where(F.col("batch_id") == F.lit(batch_id)).select(*DATE_PARTS).distinct()
+    totals = (
+        received.join(touched, list(DATE_PARTS), "left_semi")
+        .groupBy("geohash", *DATE_PARTS)
+        .agg(F.sum("n_readings").alias("n_readings"), *[F.sum(c).alias(c) for c in _SUM_COLUMNS])
+    )
+    fresh = totals.join(hotel_cell_keys(prepared, "name"), "geohash").select(
+        *DATE_PARTS, "name", "geohash", *means_from_sums()
+    )
     replace_partitions(fresh.select(*RESULT_COLUMNS), f"{store}/result", DATE_PARTS)
     return stored_result(spark, store)
