@@ -3,8 +3,9 @@
 Each job takes a session and a folder holding ``hotels``, ``weather``,
 ``gazetteer`` and ``hotel_changes`` as Parquet (``<folder>/<name>.parquet``,
 a file or a folder), and returns its result as a DataFrame. Jobs that store a
-table write it under ``<spark.checkpoint.dir>/geoenrich/<job>`` unless given an
-``out_dir``, replacing the previous output, and return what they wrote.
+table write it to ``out_dir``, replacing the previous output there, or, without
+one, to a fresh folder of this run under ``<spark.checkpoint.dir>/geoenrich``;
+they return what they wrote.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from geoenrich.plans import hotel_weather
 from geoenrich.schemas import DATE_PARTS, HOTEL_COLUMNS
 from geoenrich.sources import tables
 from geoenrich.sources.weather import read_weather_partitioned, write_weather_partitioned
-from geoenrich.storage import job_dir, write_sorted_single_file
+from geoenrich.storage import new_work_dir, write_sorted_single_file
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else job_dir(spark, job)
+    """``out_dir``, or a fresh folder for this run, so a DataFrame returned by an
+    earlier run never loses its files to a later one."""
+    return out_dir.rstrip("/") if out_dir else new_work_dir(spark, job)
 
 
 def _write_table(df: DataFrame, path: str) -> DataFrame:

@@ -31,11 +31,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for one job's outputs under the shared folder."""
-    return f"{shared_dir(spark)}/geoenrich/{job}"
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run's intermediate data."""
     return f"{shared_dir(spark)}/geoenrich/_work/{job}-{uuid.uuid4().hex}"
