@@ -364,3 +364,9 @@ def temperature_gap_fill_model(spark: SparkSession, data_dir: str, out_dir: str
     model, estimates = gapfill.temperature_gap_fill(prepared_hotels(spark, data_dir), readings(spark, data_dir))
     model.write().overwrite().save(f"{out}/model")
     return _write_table(estimates, f"{out}/estimates")
+
+
+def hotel_weather_daily_filled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the daily result with estimated rows for hotel cell days without readings."""
+    filled = hotel_weather.hotel_weather_daily_filled(prepared_hotels(spark, data_dir), readings(spark, data_dir))
+    return _write_table(filled, _out(spark, "hotel_weather_daily_filled", out_dir))
