@@ -105,6 +105,10 @@ def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.geocode_misses(tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir))
 
 
+def gazetteer_conflicts(spark: SparkSession, data_dir: str, min_km: float = 5.0) -> DataFrame:
+    return geocoding.gazetteer_conflicts(tables.gazetteer(spark, data_dir), min_km)
+
+
 def coord_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.coord_drift(tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir))
 

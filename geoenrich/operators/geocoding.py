@@ -187,6 +187,36 @@ def coord_drift(hotels: DataFrame, gazetteer: DataFrame, precision: int = 4) ->
     )
 
 
+def gazetteer_conflicts(gazetteer: DataFrame, min_km: float = 5.0) -> DataFrame:
+    """Requests whose positioned candidates lie more than ``min_km`` from the request's best one.
+
+    A request is (address, country), a NULL country being one request of its own.
+    Every positioned candidate is measured against the best candidate of its
+    request (the lookup's rule: rank, then latitude, then longitude), so no pairs
+    of candidates are built: one join to one row per request, then one
+    aggregation. Repeated identical candidates count each time.
+    """
+    located = gazetteer.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    best = _best(located, ["address", "country"]).select(
+        F.col("address").alias("_b_address"),
+        F.col("country").alias("_b_country"),
+        F.col("lat").alias("best_lat"),
+        F.col("lng").alias("best_lng"),
+    )
+    cond = (F.col("address") == F.col("_b_address")) & F.col("country").eqNullSafe(F.col("_b_country"))
+    measured = located.join(best, cond).withColumn(
+        "dist_km", haversine_km(F.col("best_lat"), F.col("best_lng"), F.col("lat"), F.col("lng"))
+    )
+    per_request = measured.groupBy("address", "country", "best_lat", "best_lng").agg(
+        F.count(F.lit(1)).alias("n_candidates"),
+        F.count(F.when(F.col("dist_km") > F.lit(min_km), True)).alias("n_far"),
+        F.max("dist_km").alias("max_km"),
+    )
+    return per_request.where(F.col("max_km") > F.lit(min_km)).select(
+        "address", "country", "n_candidates", "n_far", "best_lat", "best_lng", "max_km"
+    )
+
+
 # Reference SQL: the same results stated independently in plain SQL over tables named
 # hotels and gazetteer, used by the tests to check the operators above.
 
@@ -294,3 +324,20 @@ FROM v JOIN ({GEOCODE_LOOKUP_SQL}) l
 HOTELS_INGEST_SQL = """
 SELECT id, name, country, city, address, latitude, longitude, CAST(NULL AS VARCHAR) AS geohash FROM hotels
 """
+
+GAZETTEER_CONFLICTS_SQL = f"""
+WITH located AS (SELECT * FROM gazetteer WHERE lat IS NOT NULL AND lng IS NOT NULL),
+best AS (
+  SELECT address, country, lat AS best_lat, lng AS best_lng FROM (
+    SELECT *, row_number() OVER (PARTITION BY address, country ORDER BY match_rank, lat, lng) AS pick FROM located
+  ) WHERE pick = 1
+),
+measured AS (
+  SELECT l.address, l.country, b.best_lat, b.best_lng,
+         {haversine_sql('b.best_lat', 'b.best_lng', 'l.lat', 'l.lng')} AS dist_km
+  FROM located l JOIN best b ON l.address = b.address AND l.country IS NOT DISTINCT FROM b.country
+)
+SELECT address, country, count(*) AS n_candidates, count(*) FILTER (WHERE dist_km > 5.0) AS n_far,
+       best_lat, best_lng, max(dist_km) AS max_km
+FROM measured GROUP BY address, country, best_lat, best_lng HAVING max(dist_km) > 5.0
+"""
