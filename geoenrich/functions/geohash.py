@@ -141,18 +141,6 @@ def geohash(lat: Column, lng: Column, precision: int = DEFAULT_PRECISION) -> Col
     )
 
 
-def neighbour_indexes(x: Column, y: Column, dx: int, dy: int, precision: int = DEFAULT_PRECISION):
-    """Indexes of the cell ``dx`` columns east and ``dy`` rows north of ``(x, y)``.
-
-    Longitude wraps at 180 degrees; latitude does not wrap past the poles, so the
-    latitude index is NULL when the neighbour would lie beyond a pole.
-    """
-    nx, ny = bit_counts(precision)
-    nxt_x = F.pmod(x + F.lit(dx), F.lit(1 << nx))
-    nxt_y = y + F.lit(dy)
-    return nxt_x, F.when((nxt_y >= 0) & (nxt_y < F.lit(1 << ny)), nxt_y)
-
-
 def lng_index_sql(lng: str, precision: int = DEFAULT_PRECISION) -> str:
     nx, _ = bit_counts(precision)
     return f"least(cast(floor(({lng}) / {360.0 / (1 << nx)!r}) as bigint) + {1 << (nx - 1)}, {(1 << nx) - 1})"
