@@ -20,7 +20,7 @@ from geoenrich.sources.hotels import read_hotels_csv, write_hotels_csv
 
 HOTEL_DDL = "id string, name string, country string, city string, address string, latitude string, longitude string"
 
-# The one point of the original job's tests: an address and where it lies.
+# A known address, where it lies, and the precision-4 cell of that position (9y8y).
 ADDRESS = "2000 W Wyatt Earp Blvd"
 LAT, LNG = 37.754154, -100.040754
 
@@ -42,7 +42,7 @@ def _weather(spark, rows):
     return spark.createDataFrame(full, WEATHER_SCHEMA)
 
 
-def test_reference_point_resolves_and_gets_its_cell(spark):
+def test_known_address_resolves_and_gets_its_cell(spark):
     hotels = _hotels(spark, [("1", "Inn", None, "Dodge City", ADDRESS, "1.0", "2.0")])
     gaz = _gazetteer(spark, [(ADDRESS, "US", 1, LAT, LNG)])
     row = geocode_addresses(hotels, gaz).first()
