@@ -2,8 +2,7 @@
 
 Linking hotels that share a normalised address never builds the pairs of a
 group: each id is linked to its (address, country) key, and connected
-components are found by propagating the smallest id through keys until nothing
-changes. A key shared by a third of all hotels is one group of an ordinary
+components are found over those links. A key shared by a third of all hotels is one group of an ordinary
 aggregation, reduced map-side, not a quadratic set of pairs.
 """
 
@@ -15,13 +14,8 @@ from pyspark.sql import functions as F
 from geoenrich.functions.coords import parse_coord
 from geoenrich.functions.geohash import geohash
 from geoenrich.functions.text import normalize_text
+from geoenrich.operators.components import connected_components
 from geoenrich.schemas import HOTEL_COLUMNS
-from geoenrich.storage import cut_lineage
-
-# Largest number of propagation rounds before clustering gives up; each round at
-# least halves the distance labels still have to travel, so this is never reached
-# by real data.
-MAX_CLUSTER_ROUNDS = 64
 
 
 def hotel_duplicates(hotels: DataFrame) -> DataFrame:
@@ -61,13 +55,14 @@ def chain_sizes(hotels: DataFrame) -> DataFrame:
     )
 
 
-def hotel_entity_clusters(hotels: DataFrame, max_rounds: int = MAX_CLUSTER_ROUNDS) -> DataFrame:
+def hotel_entity_clusters(hotels: DataFrame) -> DataFrame:
     """Connected components of hotel ids linked by equal normalised (address, country).
 
-    Each round moves every id's label to the smallest label among ids sharing a
-    key with it, then lets each label jump to its own label (pointer jumping), and
-    cuts the lineage so rounds stay cheap. The driver only counts changed labels.
+    Each id is linked to the smallest id of every (address, country) it occurs with,
+    so a shared address costs one edge per id. An id without a usable address is a
+    cluster of its own.
     """
+    place = ["k_address", "k_country"]
     links = (
         hotels.select(
             "id",
@@ -77,25 +72,13 @@ def hotel_entity_clusters(hotels: DataFrame, max_rounds: int = MAX_CLUSTER_ROUND
         .where(F.col("k_address").isNotNull() & F.col("k_country").isNotNull())
         .distinct()
     )
-    links = cut_lineage(links)
-    labels = cut_lineage(hotels.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "id").groupBy("k_address", "k_country").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, ["k_address", "k_country"]).groupBy("id").agg(F.min("key_label").alias("offer"))
-        stepped = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"hotel clusters did not settle within {max_rounds} rounds")
+    first = links.groupBy(*place).agg(F.min("id").alias("first_id"))
+    found = connected_components(links.join(first, place).select("id", "first_id"))
+    labels = (
+        hotels.select("id").distinct()
+        .join(found, F.col("id") == F.col("node"), "left")
+        .select("id", F.coalesce("component", "id").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
 
