@@ -135,7 +135,7 @@ def _repeated_cells(texts: DataFrame, window: int, bits: int) -> list[np.ndarray
     shape = "row int, block long, cells binary"
     merged = texts.mapInArrow(sketch, shape).groupBy("row", "block").applyInArrow(merge, shape)
     rows = [np.zeros(max(1, (1 << bits) // 8), np.uint8) for _ in _FACTORS[1:]]
-    for found in merged.toLocalIterator():
+    for found in merged.collect():
         part = np.frombuffer(found.cells, np.uint8)
         rows[found.row][found.block * len(part) : (found.block + 1) * len(part)] = part
     return rows
