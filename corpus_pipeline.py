@@ -51,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut texts into token pieces and give each its place in a training sequence."""
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json").decode(), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest run of bytes that is encoded in one go, and most words a worker remembers.
 LEAF_BYTES = 32
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _LOOSE_SPACE = re.compile(r" (?=\s|$)")
 _WORD_SPACE = re.compile(r" (?=\S)")
@@ -49,7 +49,7 @@ class Codec:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
         self.fits = lru_cache(1 << 16)(lambda a, b: self.merged(self.tokens[a] + self.tokens[b]) == [a, b])
-        self.piece_ids = lru_cache(1 << 18)(lambda piece: id_bytes(self.encode_piece(piece.encode())))
+        self.piece_ids = lru_cache(1 << 17)(lambda piece: id_bytes(self.encode_piece(piece.encode())))
         self.known: dict[str, bytes] = {}
 
     def merged(self, piece: bytes) -> list[int]:
@@ -140,10 +140,14 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Tokens and ranks from the content of a ``.tiktoken`` file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 @lru_cache(1)
 def _codec(vocabulary: bytes, pattern: str) -> Codec:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return Codec(ranks, pattern)
+    return Codec(read_ranks(vocabulary), pattern)
 
 
 def encode(text: Column, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> Column:

@@ -73,13 +73,11 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     before = ids.select(
         "group", "first", F.coalesce(F.lag("group").over(whole), F.last("group").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(0).cast("long")).alias("host")
     )
-    guests = (
-        source.join(before, "group")
-        .where((F.coalesce("doc_id", F.lit(-1)) == F.col("first.id")) & (F.xxhash64("text") == F.col("first.text")))
-        .select(F.col("host").alias("group"), "doc_id", "text", F.lit(1).alias("guest"))
-    )
+    leads = (F.coalesce("doc_id", F.lit(-1)) == F.col("first.id")) & (F.xxhash64("text") == F.col("first.text"))
+    home, visit = F.struct("group", F.lit(0).alias("guest")), F.struct(F.col("host").alias("group"), F.lit(1).alias("guest"))
+    seats = F.explode(F.when(leads, F.array(home, visit)).otherwise(F.array(home)))
     partitions = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seated = source.withColumn("guest", F.lit(0)).unionByName(guests).repartition(partitions, "group")
+    seated = source.join(before, "group").select("doc_id", "text", seats.alias("seat")).select("seat.*", "doc_id", "text").repartition(partitions, "group")
     numbered = seated.withColumn("row", F.row_number().over(Window.partitionBy("group").orderBy("guest", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))))
     following = Window.partitionBy("group").orderBy("row")
     n_chars = F.char_length("text")

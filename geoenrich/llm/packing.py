@@ -15,55 +15,48 @@ Pieces then look up their place by length and rank among the pieces of that leng
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.llm.bpe import REMEMBERED, id_bytes, word_parts
+from geoenrich.llm.bpe import REMEMBERED, SPLIT_PATTERN, id_bytes, read_ranks, word_parts
 from geoenrich.storage import cut_lineage
 
 #: Number of sizes that large lengths are rounded to, and the share of the capacity
 #: from which a length counts as large.
 GROUPS = 400
 LARGE_SHARE = 0.25
-#: Text that a worker encodes at a time.
-BLOCK_CHARACTERS = 4_000_000
 
 
-@lru_cache(1)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class _Words(dict):
+    """Token ids of words after a space, as little-endian 32-bit integers, encoded on first use."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encoding = encoding
 
-    made = Tokenizer.from_str(definition)
-    made.encode_special_tokens = True
-    return made, {}
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[word] = ids = id_bytes(self.encoding.encode_ordinary(" " + word))
+        return ids
 
 
-def _encoded(texts: list[str], definition: str) -> list[bytes]:
-    """Ids of each text as little-endian 32-bit integers; each distinct word is encoded once."""
-    tokenizer, known = _tokenizer(definition)
-    if len(known) > REMEMBERED:
-        known.clear()
-    parts = [word_parts(t) for t in texts]
-    new = list({w for p in parts for w in p[1:] if w not in known})
-    for word, found in zip(new, tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)):
-        known[word] = id_bytes(found.ids)
-    firsts = tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
-    return [id_bytes(f.ids) + b"".join(map(known.__getitem__, p[1:])) for f, p in zip(firsts, parts)]
+@lru_cache(1)
+def _words(vocabulary: bytes, pattern: str) -> _Words:
+    return _Words(tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=read_ranks(vocabulary), special_tokens={}))
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode ``text`` and cut it: rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    ``tokenizer`` is the content of a byte-level ``tokenizers`` JSON file; ``ids`` are
-    little-endian unsigned 32-bit integers. ``end_id`` follows every text, also an empty
+    ``vocabulary`` is the content of a ``.tiktoken`` file; ``ids`` are little-endian
+    unsigned 32-bit integers. ``end_id`` follows every text, also an empty
     or null one. A text over ``capacity`` tokens is cut into pieces of that length, of
     which the first takes what is left over. Other columns of ``docs`` are ignored.
     """
@@ -74,16 +67,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         edges = [0, *range(4 * first, len(ids) + 1, 4 * capacity)]
         return [ids[a:b] for a, b in zip(edges, edges[1:])]
 
+    def encode(text: bytes | None, words: _Words) -> bytes:
+        first, *rest = word_parts(text.decode("utf-8", "replace") if text else "")
+        return id_bytes(words.encoding.encode_ordinary(first)) + b"".join(map(words.__getitem__, rest)) + end
+
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
-        out, held, size = [], [], 0
-        for k, text in enumerate(texts):
-            held.append(text.decode("utf-8", "replace") if text else "")
-            size += len(held[-1])
-            if size > BLOCK_CHARACTERS or k == len(texts) - 1:
-                out += [pieces(ids + end) for ids in _encoded(held, tokenizer)]
-                held, size = [], 0
-        return pd.Series(out, dtype=object)
+        words = _words(vocabulary, pattern)
+        return pd.Series([pieces(encode(text, words)) for text in texts], dtype=object)
 
     cuts = docs.select("doc_id", cut(F.col("text").cast("binary")).alias("cuts"))
     rows = cuts.select("doc_id", (F.octet_length(F.element_at("cuts", 1)) / 4).alias("first"), F.posexplode("cuts").alias("piece", "ids"))
