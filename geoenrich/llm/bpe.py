@@ -3,7 +3,8 @@
 Token sequences under this join form a monoid. A sequence is the encoding of its bytes
 exactly if every two neighbouring tokens are the encoding of theirs, so after a window
 around the boundary is encoded anew, the tokens outside are final once both edges of
-the window pass that test; until then the window grows.
+the window pass that test; until then the window grows. Between words nothing has to be
+encoded anew. Leaves of the tree are encoded directly.
 """
 
 from __future__ import annotations
@@ -17,24 +18,17 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Longest run of bytes that is encoded in one go, and most words a worker remembers.
+#: Longest text, and longest match of the split pattern in bytes, that is encoded in one go.
+LEAF_CHARACTERS = 8_192
 LEAF_BYTES = 32
-REMEMBERED = 300_000
 
-_LOOSE_SPACE = re.compile(r" (?=\s|$)")
-_WORD_SPACE = re.compile(r" (?=\S)")
-
-
-def word_parts(text: str) -> list[str]:
-    """Cut at each space before a visible character, where the split pattern always cuts.
-
-    The spaces are dropped: every part but the first stands for itself after a space.
-    """
-    return _WORD_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+#: The split pattern always cuts at a space before a visible character.
+_CUT = re.compile(r" (?=\S)")
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -49,8 +43,7 @@ class Codec:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
         self.fits = lru_cache(1 << 16)(lambda a, b: self.merged(self.tokens[a] + self.tokens[b]) == [a, b])
-        self.piece_ids = lru_cache(1 << 17)(lambda piece: id_bytes(self.encode_piece(piece.encode())))
-        self.known: dict[str, bytes] = {}
+        self.leaf = tiktoken.Encoding("leaf", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def merged(self, piece: bytes) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until no pair has a rank."""
@@ -119,22 +112,13 @@ class Codec:
         half = len(piece) // 2
         return self.join(self._reduced(piece[:half]), self._reduced(piece[half:]))
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers."""
-        first, *rest = word_parts(text)
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        out = [self._fresh(first)]
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self._fresh(" " + word)
-            out.append(ids)
-        return b"".join(out)
-
-    def _fresh(self, part: str) -> bytes:
-        return b"".join([self.piece_ids(piece) for piece in self.pattern.findall(part)])
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text: of its halves, cut between words if it has any."""
+        if len(text) <= LEAF_CHARACTERS:
+            return self.leaf.encode_ordinary(text)
+        if cut := _CUT.search(text, len(text) // 2) or _CUT.search(text, 1):
+            return self.encode(text[: cut.start()]) + self.encode(text[cut.start() :])
+        return [i for piece in self.pattern.findall(text) for i in self.encode_piece(piece.encode())]
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -160,7 +144,7 @@ def encode(text: Column, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> Col
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
         codec = _codec(vocabulary, pattern)
-        return pd.Series([codec.encode(t.decode("utf-8", "replace")) if t else b"" for t in texts], dtype=object)
+        return pd.Series([id_bytes(codec.encode(t.decode("utf-8", "replace"))) if t else b"" for t in texts], dtype=object)
 
     return of(text.cast("binary"))
 

@@ -26,7 +26,7 @@ from geoenrich.storage import new_work_dir
 
 #: Bytes of context. The contexts of one decision are handled by one task, as numbers only:
 #: a few million for a corpus in several languages.
-DEPTH = 5
+DEPTH = 4
 _END = b"\xff"
 _START = b"\x00" * DEPTH
 _lgamma = np.vectorize(math.lgamma, otypes=[float])

@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoenrich.llm.bpe import REMEMBERED, SPLIT_PATTERN, id_bytes, read_ranks, word_parts
+from geoenrich.llm.bpe import SPLIT_PATTERN, id_bytes, read_ranks
 from geoenrich.storage import cut_lineage
 
 #: Number of sizes that large lengths are rounded to, and the share of the capacity
@@ -34,22 +34,9 @@ GROUPS = 400
 LARGE_SHARE = 0.25
 
 
-class _Words(dict):
-    """Token ids of words after a space, as little-endian 32-bit integers, encoded on first use."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = ids = id_bytes(self.encoding.encode_ordinary(" " + word))
-        return ids
-
-
 @lru_cache(1)
-def _words(vocabulary: bytes, pattern: str) -> _Words:
-    return _Words(tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=read_ranks(vocabulary), special_tokens={}))
+def _encoding(vocabulary: bytes, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -67,14 +54,11 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int
         edges = [0, *range(4 * first, len(ids) + 1, 4 * capacity)]
         return [ids[a:b] for a, b in zip(edges, edges[1:])]
 
-    def encode(text: bytes | None, words: _Words) -> bytes:
-        first, *rest = word_parts(text.decode("utf-8", "replace") if text else "")
-        return id_bytes(words.encoding.encode_ordinary(first)) + b"".join(map(words.__getitem__, rest)) + end
-
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
-        words = _words(vocabulary, pattern)
-        return pd.Series([pieces(encode(text, words)) for text in texts], dtype=object)
+        encode = _encoding(vocabulary, pattern).encode_ordinary
+        decoded = (text.decode("utf-8", "replace") if text else "" for text in texts)
+        return pd.Series([pieces(id_bytes(encode(text)) + end) for text in decoded], dtype=object)
 
     cuts = docs.select("doc_id", cut(F.col("text").cast("binary")).alias("cuts"))
     rows = cuts.select("doc_id", (F.octet_length(F.element_at("cuts", 1)) / 4).alias("first"), F.posexplode("cuts").alias("piece", "ids"))

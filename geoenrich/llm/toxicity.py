@@ -27,7 +27,8 @@ FIT_EACH = 1_500
 FIT_CHARACTERS = 10_000
 WINDOW, STEP = 24, 16
 WORD_ROWS, TRIGRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 14, 12, 8
-ROUNDS, PASSES, BATCH = 3, 3, 256
+#: Rounds of picking windows, and in each the passes over them and the fewest steps.
+ROUNDS, PASSES, LEAST_STEPS, BATCH = 3, 3, 60, 256
 BLOCK_WINDOWS = 8_192
 
 #: Letters, digits and bytes over 0x7F stay, A-Z in lower case; all else parts words.
@@ -225,7 +226,7 @@ def fit_texts(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityM
         wrong = order[(place > 0) & (place < 4)]
         chosen = np.r_[highest, wrong[toxic[owners[wrong]] == 0]]
         labels = toxic[owners[chosen]].astype(np.float32)
-        for _ in range(PASSES):
+        for _ in range(max(PASSES, -(-LEAST_STEPS * BATCH // len(chosen)))):
             mixed = random.permutation(len(chosen))
             for at in range(0, len(mixed), BATCH):
                 batch, step = mixed[at : at + BATCH], step + 1
