@@ -7,18 +7,12 @@ them when present.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root.rstrip("/")
+from table_folders import data_root
 
 
 @pytest.fixture(scope="session")
@@ -44,25 +38,7 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest scale of the test tables."""
-    return f"{_data_root()}/sf0.001"
-
-
-def _odd_dir() -> str | None:
-    root = os.environ.get("TEST_DATA_DIR", "").rstrip("/")
-    candidates = [f"{root}/odd", f"{os.path.dirname(root)}/odd"]
-    for c in candidates:
-        if root and os.path.exists(f"{c}/hotels.parquet"):
-            return c
-    return None
-
-
-def table_dirs() -> list[str]:
-    """Table folders every query is checked on: the smallest scale and, if present, the odd copy."""
-    dirs = [f"{_data_root()}/sf0.001"]
-    odd = _odd_dir()
-    if odd:
-        dirs.append(odd)
-    return dirs
+    return f"{data_root()}/sf0.001"
 
 
 @pytest.fixture

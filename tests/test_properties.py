@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import table_dirs
+from table_folders import table_dirs
 from geoenrich import jobs
 from geoenrich.functions.geohash import geohash
 from geoenrich.operators.geocoding import geocode_addresses, prepare_hotels

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import table_dirs
+from table_folders import table_dirs
 from geoenrich import jobs
 from geoenrich.functions.text import normalize_text_value
 from geoenrich.sources import tables
