@@ -8,6 +8,10 @@ Nothing that grows with the corpus is broadcast. Documents are dealt into parts;
 lists the words and byte runs it has, gets their corpus-wide counts or code lengths back,
 and scores its documents with them. A frequent word is one row per part, however often
 it occurs.
+
+Byte runs travel as arrays, dealt by the two bytes before the predicted one, so all nodes
+of two or more bytes of context are whole in one task. The nodes above them are at most
+255 decisions after 256 bytes; their estimates are totalled first and then shared.
 """
 
 from __future__ import annotations
@@ -17,16 +21,14 @@ from collections import Counter
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoenrich.storage import new_work_dir
 
-#: Bytes of context. The contexts of one decision are handled by one task, as numbers only:
-#: a few million for a corpus in several languages.
-DEPTH = 4
+#: Bytes of context, and those of them that the shared top of the trees looks at.
+DEPTH, TOP = 4, 1
 _END = b"\xff"
 _START = b"\x00" * DEPTH
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
@@ -42,93 +44,140 @@ def _runs(text: bytes) -> np.ndarray:
     return runs
 
 
-def _list_part(docs: pa.Table) -> pa.Table:
+def _list_part(docs: pa.Table, buckets: int) -> pa.Table:
     """Words (b"" ends a text) and byte runs of one part with their counts in training texts."""
-    part, texts = docs.column("part")[0], [t.lower() if t else b"" for t in docs.column("text").to_pylist()]
+    part, texts = docs.column("part")[0].as_py(), [t.lower() if t else b"" for t in docs.column("text").to_pylist()]
     train = docs.column("train").to_pylist()
     words = Counter(chain.from_iterable([*t.split(), b""] for t, use in zip(texts, train) if use))
     for text, use in zip(texts, train):
         if not use:
             words.update(dict.fromkeys([*text.split(), b""], 0))
-    runs: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
+    found = []
     for use in (True, False):
-        found, held, size = [], [], 0
+        held, size = [], 0
         for text, used in chain(zip(texts, train), [(None, use)]):
             if used == use and text is not None:
                 held.append(_runs(text))
                 size += len(text)
             if held and (text is None or size > 4_000_000):
-                found.append(np.unique(np.concatenate(held), return_counts=True))
+                values, counts = np.unique(np.concatenate(held), return_counts=True)
+                found.append((values, counts * use))
                 held, size = [], 0
-        values = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.uint64)
-        runs[use] = values, np.concatenate([f[1] for f in found]) * use if found else np.zeros(0, np.int64)
-    values, at = np.unique(np.concatenate([runs[True][0], runs[False][0]]), return_inverse=True)
-    counts = np.bincount(at, np.concatenate([runs[True][1], runs[False][1]]), len(values)).astype(np.int64)
+    values, counts = _totals(*map(np.concatenate, zip(*found)))
+    recent = (values >> np.uint64(8)) & np.uint64(0xFFFF)
+    bucket = (recent * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    edges = pa.array([*first, len(values)], pa.int32())
     return pa.table(
         {
-            "part": pa.array([part.as_py()] * (len(words) + len(values)), pa.int32()),
-            "word": pa.array([*words, *[None] * len(values)], pa.binary()),
-            "run": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(values.astype(np.int64))]),
-            "n": pa.concat_arrays([pa.array(list(words.values()), pa.int64()), pa.array(counts)]),
+            "part": pa.array([part] * (len(words) + len(used)), pa.int32()),
+            "word": pa.array([*words, *[None] * len(used)], pa.binary()),
+            "n": pa.array([*words.values(), *[None] * len(used)], pa.int64()),
+            "bucket": pa.array([*[None] * len(words), *used.tolist()], pa.int32()),
+            **{
+                name: pa.concat_arrays([
+                    pa.nulls(len(words), pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(edges, pa.array(column[order].astype(np.int64))),
+                ])
+                for name, column in (("runs", values), ("counts", counts))
+            },
         }
     )
 
 
-def _tree(rows: pd.DataFrame) -> pd.DataFrame:
-    """Log10 probability of either bit after each context, for one binary decision."""
-    contexts, at = np.unique(rows["context"].to_numpy(), return_inverse=True)
-    bits = rows["bit"].to_numpy()
-    levels, below = [], None
-    counts = np.stack([np.bincount(at, rows["n"] * (bits == bit), len(contexts)) for bit in (0, 1)], axis=1)
-    names = contexts
-    for depth in range(DEPTH, -1, -1):
-        zeros, ones = counts.T
-        alone = _lgamma(zeros + 0.5) + _lgamma(ones + 0.5) - _lgamma(zeros + ones + 1) - math.log(math.pi)
-        mixed = alone if below is None else np.logaddexp(alone, below) - math.log(2)
-        share = np.ones(len(names)) if below is None else np.exp(alone - math.log(2) - mixed)
-        levels.append((names, share, (ones + 0.5) / (zeros + ones + 1)))
-        if depth:
-            names, up = np.unique(names & ((1 << 8 * (depth - 1)) - 1), return_inverse=True)
-            counts = np.stack([np.bincount(up, c, len(names)) for c in counts.T], axis=1)
-            below = np.bincount(up, mixed, len(names))
-    one = np.zeros(len(contexts))
-    for depth, (names, share, estimate) in zip(range(DEPTH, -1, -1), levels):
-        near = np.searchsorted(names, contexts & ((1 << 8 * depth) - 1))
-        one = estimate[near] if depth == DEPTH else share[near] * estimate[near] + (1 - share[near]) * one
-    node = rows["node"].iat[0]
-    return pd.DataFrame({"node": node, "context": np.tile(contexts, 2), "bit": np.repeat([0, 1], len(contexts)), "log_p": np.log10(np.r_[1 - one, one])})
-
-
-def _run_scores(runs: DataFrame) -> DataFrame:
-    """Log10 probability of the last byte of every run (``run``, ``n``) after its context."""
-    byte = F.col("run").bitwiseAND(255)
-    steps = F.array(*[F.lit(k) for k in range(8)])
-    decisions = runs.select(
-        "run",
-        "n",
-        F.shiftright("run", 8).alias("context"),
-        F.explode(F.transform(steps, lambda k: F.struct(
-            (F.call_function("shiftright", byte, 8 - k) + F.call_function("shiftleft", F.lit(1), k)).cast("int").alias("node"),
-            F.call_function("shiftright", byte, 7 - k).bitwiseAND(1).cast("int").alias("bit"),
-        ))).alias("step"),
-    ).select("run", "n", "context", "step.*")
-    key = ["node", "context", "bit"]
-    trees = decisions.groupBy(*key).agg(F.sum("n").alias("n")).groupBy("node").applyInPandas(_tree, "node int, context long, bit int, log_p double")
-    return decisions.select("run", *key).join(trees, key).groupBy("run").agg(F.sum("log_p").alias("value"))
+def _totals(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, and the sum of each amount over their places."""
+    names, at = np.unique(keys, return_inverse=True)
+    return names, *(np.bincount(at, amount, len(names)) for amount in amounts)
+
+
+def _mixed(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of nodes with these counts: log probability, the share of their own estimate, and that estimate of a one."""
+    alone = _lgamma(zeros + 0.5) + _lgamma(ones + 0.5) - _lgamma(zeros + ones + 1) - math.log(math.pi)
+    if below is None:
+        return alone, np.ones(len(zeros)), (ones + 0.5) / (zeros + ones + 1)
+    mixed = np.logaddexp(alone, below) - math.log(2)
+    return mixed, np.exp(alone - math.log(2) - mixed), (ones + 0.5) / (zeros + ones + 1)
+
+
+def _decisions(runs: np.ndarray, counts: np.ndarray):
+    """For each of the eight bits of the last bytes: contexts (the bits before it on top), its value, and the
+    nodes of every depth below the top, the deepest first."""
+    byte, context = runs & 255, runs >> 8
+    for k in range(8):
+        bit = (byte >> (7 - k)) & 1
+        contexts = ((byte >> (8 - k)) | (1 << k)) << 8 * DEPTH | context
+        names, zeros, ones = _totals(contexts, counts * (bit == 0), counts * (bit == 1))
+        levels, below = [], None
+        for depth in range(DEPTH, TOP, -1):
+            mixed, share, estimate = _mixed(zeros, ones, below)
+            levels.append((names, share, estimate))
+            names, zeros, ones, below = _totals(_shorter(names, depth - 1), zeros, ones, mixed)
+        yield contexts, bit, levels, (names, zeros, ones, below)
+
+
+def _shorter(contexts: np.ndarray, depth: int) -> np.ndarray:
+    return contexts & (255 << 8 * DEPTH | (1 << 8 * depth) - 1)
+
+
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    return rows.column(name).combine_chunks().flatten().to_numpy()
+
+
+def _list_top(rows: pa.Table) -> pa.Table:
+    """What one bucket adds to the nodes of one byte of context."""
+    runs, counts = _totals(_flat(rows, "runs"), _flat(rows, "counts"))
+    found = [top for *_, top in _decisions(runs, counts)]
+    return pa.table(dict(zip(["node", "zeros", "ones", "below"], map(np.concatenate, zip(*found)))))
+
+
+def _top(nodes: pa.Table) -> np.ndarray:
+    """For each decision after each byte, ``a`` and ``b`` that make the probability of a one
+    ``a + b * p``, with ``p`` from the longer contexts."""
+    node, zeros, ones, below = (nodes.column(c).to_numpy() for c in ("node", "zeros", "ones", "below"))
+    decision, byte = node >> 8 * DEPTH, node & 255
+    mixed, share, estimate = _mixed(zeros, ones, below)
+    roots, *sums = _totals(decision, zeros, ones, mixed)
+    _, root_share, root_estimate = _mixed(*sums)
+    at = np.searchsorted(roots, decision)
+    top = np.zeros((2, 256, 256))
+    top[0, decision, byte] = root_share[at] * root_estimate[at] + (1 - root_share[at]) * share * estimate
+    top[1, decision, byte] = (1 - root_share[at]) * (1 - share)
+    return top
+
+
+def _code_runs(rows: pa.Table, top: np.ndarray) -> pa.Table:
+    """Log10 probability of the last byte of every run of a bucket, for each part that has it."""
+    listed = _flat(rows, "runs")
+    runs, counts = _totals(listed, _flat(rows, "counts"))
+    logs = np.zeros(len(runs))
+    for contexts, bit, levels, _ in _decisions(runs, counts):
+        one = 0.0
+        for depth, (names, share, estimate) in zip(range(DEPTH, TOP, -1), levels):
+            near = np.searchsorted(names, _shorter(contexts, depth))
+            one = share[near] * estimate[near] + (1 - share[near]) * one
+        a, b = top[:, contexts >> 8 * DEPTH, contexts & 255]
+        one = a + b * one
+        logs += np.log10(np.where(bit == 1, one, 1 - one))
+    values = logs[np.searchsorted(runs, listed)].astype(np.float32)
+    lists = rows.column("runs").combine_chunks()
+    edges = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())].astype(np.int32)
+    return pa.table({"part": rows.column("part"), "runs": lists, "logs": pa.ListArray.from_arrays(pa.array(edges), pa.array(values))})
 
 
 def _score_part(docs: pa.Table, known: pa.Table) -> pa.Table:
-    known = known.select(["word", "run", "value"])
-    is_word = known.column("run").is_null()
-    words = known.filter(is_word)
+    words = known.filter(known.column("word").is_valid())
     logs = dict(zip(words.column("word").to_pylist(), words.column("value").to_pylist()))
-    runs = known.filter(known.column("run").is_valid()).sort_by("run")
-    keys, values = runs.column("run").to_numpy().astype(np.uint64), runs.column("value").to_numpy()
+    coded = known.filter(known.column("runs").is_valid())
+    keys, values = _flat(coded, "runs").astype(np.uint64), _flat(coded, "logs").astype(float)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
     rows = []
     for text in docs.column("text").to_pylist():
         text = text.lower() if text else b""
         found = [logs[w] for w in text.split()] + [logs[b""]]
-        score = sum(float(values[np.searchsorted(keys, part)].sum()) for part in np.array_split(_runs(text), len(text) // 1_000_000 + 1))
+        score = sum(float(values[np.searchsorted(keys, np.sort(part))].sum()) for part in np.array_split(_runs(text), len(text) // 1_000_000 + 1))
         rows.append((len(found), sum(v > 0 for v in found), math.fsum(found), score))
     columns = dict(zip(["n_tokens", "n_known", "log_counts", "score"], map(list, zip(*rows))))
     return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), **columns})
@@ -153,14 +202,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"),
     ).withColumn("train", ~F.col("held_out"))
     folder = new_work_dir(spark, "language-model")
-    dealt.select("part", "text", "train").groupBy("part").applyInArrow(_list_part, "part int, word binary, run long, n long").write.parquet(folder)
-    seen = spark.read.schema("part int, word binary, run long, n long").parquet(folder)
+    listed = "part int, word binary, n long, bucket int, runs array<long>, counts array<long>"
+    dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda rows: _list_part(rows, parts), listed).write.parquet(folder)
+    seen = spark.read.schema(listed).parquet(folder)
 
-    words, runs = seen.where(F.col("word").isNotNull()), seen.where(F.col("run").isNotNull())
+    words, runs = seen.where(F.col("word").isNotNull()), seen.where(F.col("bucket").isNotNull())
     total = words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("n") > 0).alias("distinct"))
-    counted = words.select("part", "word", F.lit(None).cast("long").alias("run"), F.log10(F.sum("n").over(Window.partitionBy("word")) + 1).alias("value"))
-    coded = runs.select("part", "run").join(_run_scores(runs.groupBy("run").agg(F.sum("n").alias("n"))), "run")
-    known = counted.unionByName(coded.select("part", F.lit(None).cast("binary").alias("word"), "run", "value"))
+    nodes = runs.select("bucket", "runs", "counts").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
+    top = spark.sparkContext.broadcast(_top(nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()))
+    counted = words.select("part", "word", F.log10(F.sum("n").over(Window.partitionBy("word")) + 1).alias("value"))
+    coded = runs.groupBy("bucket").applyInArrow(lambda rows: _code_runs(rows, top.value), "part int, runs array<long>, logs array<float>")
+    known = counted.unionByName(coded, allowMissingColumns=True)
     scored = (
         dealt.select("doc_id", "text", "held_out", "part")
         .groupBy("part")

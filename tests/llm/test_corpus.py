@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geoenrich.llm import licenses
 from geoenrich.llm.embeddings import near_duplicate_vectors
 from geoenrich.llm.labelled import fold
-from geoenrich.llm.language_model import score_texts
+from geoenrich.llm.language_model import DEPTH, score_texts
 from geoenrich.llm.order_minhash import compare_with_next
 from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import fingerprint_of, near_duplicates
@@ -94,6 +94,44 @@ def test_likelihoods_use_the_counts_of_training_texts(docs):
         assert row.score < 0
 
 
+def test_likelihoods_mix_every_depth_of_context(spark):
+    texts = [b"abracadabra", b"Abba ab", "é aé".encode(), b"", b"cab"]
+    counts = Counter()
+
+    def steps(text):
+        data = b"\0" * DEPTH + text.lower() + b"\xff"
+        for at in range(DEPTH, len(data)):
+            bits = f"{data[at]:08b}"
+            yield from ((bits[:k], data[at - DEPTH : at], int(bits[k])) for k in range(8))
+
+    for text in texts[:-1]:
+        for before, context, bit in steps(text):
+            counts.update((before, context[DEPTH - d :], bit) for d in range(DEPTH + 1))
+    seen = {(before, context[DEPTH - d :]) for text in texts for before, context, _ in steps(text) for d in range(DEPTH + 1)}
+
+    def own(node):
+        zeros, ones = counts[*node, 0], counts[*node, 1]
+        return math.gamma(zeros + 0.5) * math.gamma(ones + 0.5) / math.gamma(zeros + ones + 1) / math.pi
+
+    def mixed(node):
+        if len(node[1]) == DEPTH:
+            return own(node)
+        return (own(node) + math.prod(mixed(n) for n in seen if n[0] == node[0] and len(n[1]) == len(node[1]) + 1 and n[1][1:] == node[1])) / 2
+
+    def one(before, context, depth=0):
+        node = before, context[DEPTH - depth :]
+        estimate = (counts[*node, 1] + 0.5) / (counts[*node, 0] + counts[*node, 1] + 1)
+        if depth == DEPTH:
+            return estimate
+        share = own(node) / 2 / mixed(node)
+        return share * estimate + (1 - share) * one(before, context, depth + 1)
+
+    table = spark.createDataFrame([(k, t.decode()) for k, t in enumerate(texts)], "doc_id long, text string")
+    for row in score_texts(table, F.col("doc_id") == len(texts) - 1).collect():
+        ones = [(one(before, context), bit) for before, context, bit in steps(texts[row.doc_id])]
+        assert row.score == pytest.approx(sum(math.log10(p if bit else 1 - p) for p, bit in ones), rel=1e-5)
+
+
 def test_fingerprints_of_edited_and_next_texts(docs):
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = sorted((i, t.decode()) for i, t in _texts(docs).items())
