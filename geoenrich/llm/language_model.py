@@ -9,8 +9,9 @@ lists the words and byte runs it has, gets their corpus-wide counts or code leng
 and scores its documents with them. A frequent word is one row per part, however often
 it occurs.
 
-Byte runs travel as arrays, dealt by the two bytes before the predicted one, so all nodes
-of two or more bytes of context are whole in one task. The nodes above them are at most
+Words and byte runs travel as arrays, one row for each part and bucket. Runs are dealt by the
+two bytes before the predicted one, so all nodes of two or more bytes of context are whole in
+one task. The nodes above them are at most
 255 decisions after 256 bytes; their estimates are totalled first and then shared.
 """
 
@@ -19,10 +20,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.storage import new_work_dir
@@ -31,6 +33,8 @@ from geoenrich.storage import new_work_dir
 DEPTH, TOP = 4, 1
 _END = b"\xff"
 _START = b"\x00" * DEPTH
+_LISTED = "part int, bucket int, words array<binary>, word_counts array<long>, runs array<long>, run_counts array<long>"
+_CODED = "part int, words array<binary>, word_logs array<double>, runs array<long>, run_logs array<float>"
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -65,27 +69,32 @@ def _list_part(docs: pa.Table, buckets: int) -> pa.Table:
                 held, size = [], 0
     values, counts = _totals(*map(np.concatenate, zip(*found)))
     recent = (values >> np.uint64(8)) & np.uint64(0xFFFF)
-    bucket = (recent * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    edges = pa.array([*first, len(values)], pa.int32())
+    run_bucket = (recent * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
+    word_bucket = np.fromiter((crc32(word) % buckets for word in words), np.int64, len(words))
     return pa.table(
         {
-            "part": pa.array([part] * (len(words) + len(used)), pa.int32()),
-            "word": pa.array([*words, *[None] * len(used)], pa.binary()),
-            "n": pa.array([*words.values(), *[None] * len(used)], pa.int64()),
-            "bucket": pa.array([*[None] * len(words), *used.tolist()], pa.int32()),
-            **{
-                name: pa.concat_arrays([
-                    pa.nulls(len(words), pa.list_(pa.int64())),
-                    pa.ListArray.from_arrays(edges, pa.array(column[order].astype(np.int64))),
-                ])
-                for name, column in (("runs", values), ("counts", counts))
-            },
+            "part": pa.array([part] * buckets, pa.int32()),
+            "bucket": pa.array(range(buckets), pa.int32()),
+            "words": _dealt(pa.array(words, pa.binary()), word_bucket, buckets),
+            "word_counts": _dealt(pa.array(words.values(), pa.int64()), word_bucket, buckets),
+            "runs": _dealt(pa.array(values.astype(np.int64)), run_bucket, buckets),
+            "run_counts": _dealt(pa.array(counts.astype(np.int64)), run_bucket, buckets),
         }
     )
 
 
+def _dealt(values: pa.Array, bucket: np.ndarray, buckets: int) -> pa.ListArray:
+    """One list of values for each bucket."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=bucket.dtype))
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values.take(pa.array(order)))
+
+
+def _like(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
+    """Lists of the same lengths with other values."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lists.value_lengths().to_numpy())], pa.int32()), values)
+
+
 def _totals(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys, and the sum of each amount over their places."""
     names, at = np.unique(keys, return_inverse=True)
@@ -122,12 +131,12 @@ def _shorter(contexts: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _flat(rows: pa.Table, name: str) -> np.ndarray:
-    return rows.column(name).combine_chunks().flatten().to_numpy()
+    return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
 def _list_top(rows: pa.Table) -> pa.Table:
     """What one bucket adds to the nodes of one byte of context."""
-    runs, counts = _totals(_flat(rows, "runs"), _flat(rows, "counts"))
+    runs, counts = _totals(_flat(rows, "runs"), _flat(rows, "run_counts"))
     found = [top for *_, top in _decisions(runs, counts)]
     return pa.table(dict(zip(["node", "zeros", "ones", "below"], map(np.concatenate, zip(*found)))))
 
@@ -147,10 +156,14 @@ def _top(nodes: pa.Table) -> np.ndarray:
     return top
 
 
-def _code_runs(rows: pa.Table, top: np.ndarray) -> pa.Table:
-    """Log10 probability of the last byte of every run of a bucket, for each part that has it."""
+def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
+    """For every part, log10 of one more than its words' counts, and the log10 probability of the last byte of its runs."""
+    words, word_counts = (rows.column(name).combine_chunks() for name in ("words", "word_counts"))
+    names = words.flatten().dictionary_encode()
+    at = names.indices.to_numpy()
+    word_logs = np.log10(np.bincount(at, word_counts.flatten().to_numpy(), len(names.dictionary)) + 1)[at]
     listed = _flat(rows, "runs")
-    runs, counts = _totals(listed, _flat(rows, "counts"))
+    runs, counts = _totals(listed, _flat(rows, "run_counts"))
     logs = np.zeros(len(runs))
     for contexts, bit, levels, _ in _decisions(runs, counts):
         one = 0.0
@@ -160,17 +173,22 @@ def _code_runs(rows: pa.Table, top: np.ndarray) -> pa.Table:
         a, b = top[:, contexts >> 8 * DEPTH, contexts & 255]
         one = a + b * one
         logs += np.log10(np.where(bit == 1, one, 1 - one))
-    values = logs[np.searchsorted(runs, listed)].astype(np.float32)
+    run_logs = logs[np.searchsorted(runs, listed)].astype(np.float32)
     lists = rows.column("runs").combine_chunks()
-    edges = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())].astype(np.int32)
-    return pa.table({"part": rows.column("part"), "runs": lists, "logs": pa.ListArray.from_arrays(pa.array(edges), pa.array(values))})
+    return pa.table(
+        {
+            "part": rows.column("part"),
+            "words": words,
+            "word_logs": _like(words, pa.array(word_logs)),
+            "runs": lists,
+            "run_logs": _like(lists, pa.array(run_logs)),
+        }
+    )
 
 
 def _score_part(docs: pa.Table, known: pa.Table) -> pa.Table:
-    words = known.filter(known.column("word").is_valid())
-    logs = dict(zip(words.column("word").to_pylist(), words.column("value").to_pylist()))
-    coded = known.filter(known.column("runs").is_valid())
-    keys, values = _flat(coded, "runs").astype(np.uint64), _flat(coded, "logs").astype(float)
+    logs = dict(zip(known.column("words").combine_chunks().flatten().to_pylist(), _flat(known, "word_logs").tolist()))
+    keys, values = _flat(known, "runs").astype(np.uint64), _flat(known, "run_logs").astype(float)
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     rows = []
@@ -202,17 +220,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"),
     ).withColumn("train", ~F.col("held_out"))
     folder = new_work_dir(spark, "language-model")
-    listed = "part int, word binary, n long, bucket int, runs array<long>, counts array<long>"
-    dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda rows: _list_part(rows, parts), listed).write.parquet(folder)
-    seen = spark.read.schema(listed).parquet(folder)
+    dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda rows: _list_part(rows, parts), _LISTED).write.parquet(folder)
+    seen = spark.read.schema(_LISTED).parquet(folder)
 
-    words, runs = seen.where(F.col("word").isNotNull()), seen.where(F.col("bucket").isNotNull())
-    total = words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("n") > 0).alias("distinct"))
-    nodes = runs.select("bucket", "runs", "counts").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
+    words = seen.select(F.explode(F.arrays_zip("words", "word_counts")).alias("w")).groupBy("w.words").agg(F.sum("w.word_counts").alias("n"))
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("n") > 0).alias("distinct"))
+    nodes = seen.select("bucket", "runs", "run_counts").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
     top = spark.sparkContext.broadcast(_top(nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()))
-    counted = words.select("part", "word", F.log10(F.sum("n").over(Window.partitionBy("word")) + 1).alias("value"))
-    coded = runs.groupBy("bucket").applyInArrow(lambda rows: _code_runs(rows, top.value), "part int, runs array<long>, logs array<float>")
-    known = counted.unionByName(coded, allowMissingColumns=True)
+    known = seen.groupBy("bucket").applyInArrow(lambda rows: _code_bucket(rows, top.value), _CODED)
     scored = (
         dealt.select("doc_id", "text", "held_out", "part")
         .groupBy("part")
