@@ -32,22 +32,17 @@ def hottest_hotels_per_day(prepared: DataFrame, readings: DataFrame, top: int =
     """The ``top`` warmest (name, cell) locations per date, ties at the cut included.
 
     A location's rank is 1 plus the number of locations strictly warmer that
-    date. Locations of one cell share its value, so ranks are computed over
-    distinct day values weighted by the number of names in their cells.
+    date. Locations of one cell share its value, so cells are ranked, weighted by
+    their number of names, before names are joined.
     """
     names = hotel_cell_keys(prepared, "name")
     per_cell = names.groupBy("geohash").agg(F.count(F.lit(1)).alias("n_names"))
     values = cell_day_values(readings).join(per_cell, "geohash")
-    by_value = values.groupBy("wthr_date", "tmpr_c").agg(F.sum("n_names").alias("n_at"))
-    warmer = Window.partitionBy("wthr_date").orderBy(F.col("tmpr_c").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_value.withColumn("rank", (F.coalesce(F.sum("n_at").over(warmer), F.lit(0)) + 1).cast("int")).where(
-        F.col("rank") <= top
-    )
-    return (
-        values.join(ranked.select("wthr_date", "tmpr_c", "rank"), ["wthr_date", "tmpr_c"])
-        .join(names, "geohash")
-        .select("wthr_date", "rank", "name", "geohash", "tmpr_c")
-    )
+    as_warm = Window.partitionBy("wthr_date").orderBy(F.col("tmpr_c").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = Window.partitionBy("wthr_date", "tmpr_c")
+    rank = F.sum("n_names").over(as_warm) - F.sum("n_names").over(equal) + 1
+    ranked = values.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
+    return ranked.join(names, "geohash").select("wthr_date", "rank", "name", "geohash", "tmpr_c")
 
 
 def hotel_temperature_rank_in_country(prepared: DataFrame, readings: DataFrame) -> DataFrame:
@@ -58,12 +53,10 @@ def hotel_temperature_rank_in_country(prepared: DataFrame, readings: DataFrame)
         .distinct()
     )
     season = cell_text(group_by_cell(readings).agg(F.avg("avg_tmpr_c").alias("season_c")))
-    placed = hotels.join(season, "geohash")
-    values = placed.select("country", "season_c").distinct()
-    ranks = values.withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("country").orderBy(F.col("season_c").desc())).cast("int")
-    )
-    return placed.join(ranks, ["country", "season_c"]).select("country", "id", "geohash", "season_c", "rank")
+    warmest = Window.partitionBy("country").orderBy(F.col("season_c").desc())
+    cells = hotels.select("country", "geohash").distinct().join(season, "geohash")
+    ranked = cells.withColumn("rank", F.dense_rank().over(warmest).cast("int"))
+    return hotels.join(ranked, ["country", "geohash"]).select("country", "id", "geohash", "season_c", "rank")
 
 
 def hotel_weather_rolling_7d(prepared: DataFrame, readings: DataFrame, days: int = 7) -> DataFrame:

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class NoSharedFolderError(RuntimeError):
@@ -97,30 +98,23 @@ def read_with_schema(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def upsert_partitions(updates: DataFrame, path: str, key_cols, partition_cols, schema) -> None:
-    """Merge ``updates`` into the partitioned table at ``path`` by key.
+def write_batch(rows: DataFrame, store: str, batch: int) -> None:
+    """Store one micro-batch in a folder of its own, which only that batch ever replaces.
 
-    Only partitions that ``updates`` touches are read and rewritten: their stored
-    rows lose the keys being updated, gain the updated rows, and replace the old
-    partitions in one dynamic overwrite, one file per partition. Updates carry whole new values, so
-    applying the same updates twice leaves the same table. The merged rows are
-    checkpointed first, because a job may not overwrite partitions it is reading.
+    A batch stopped part way is not recorded in the stream's checkpoint, so the restarted
+    stream writes its folder again; rows of earlier batches are never touched.
     """
-    spark = updates.sparkSession
-    updates = cut_lineage(updates.select(*[f.name for f in schema.fields]))
-    if path_exists(spark, path):
-        touched = updates.select(*partition_cols).distinct()
-        stored = read_with_schema(spark, path, schema).join(touched, list(partition_cols), "left_semi")
-        keys = updates.select(*[F.col(c).alias(f"_k_{c}") for c in key_cols])
-        same_key = None
-        for c in key_cols:
-            cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-            same_key = cond if same_key is None else same_key & cond
-        merged = stored.join(keys, same_key, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    # One row per key: a partition's rows fit one task, which then writes one file
-    # per partition. An explicit repartition, because streaming micro-batches drop
-    # rebalance hints.
-    merged = cut_lineage(merged.repartition(*partition_cols))
-    replace_partitions(merged, path, partition_cols, rebalance=False)
+    rows.write.mode("overwrite").parquet(f"{store}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All rows stored by :func:`write_batch`, with their ``batch``."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType(), True)])
+    return read_with_schema(spark, store, schema) if path_exists(spark, store) else spark.createDataFrame([], schema)
+
+
+def read_latest(spark: SparkSession, store: str, schema: T.StructType, key_cols) -> DataFrame:
+    """For every key, its row from the last batch that has one."""
+    values = [f.name for f in schema.fields if f.name not in key_cols]
+    last = F.max_by(F.struct(*values), "batch").alias("last")
+    return read_batches(spark, store, schema).groupBy(*key_cols).agg(last).select(*key_cols, "last.*").select(*schema.names)

@@ -1,91 +1,35 @@
 """Apply the hotel change feed, read as a stream, to a stored hotel table.
 
-The stored table is first loaded from the hotel list. It is partitioned into
-hash buckets of the hotel id, and every row carries the version it came from:
-``changed_at`` and ``seq`` of the change that wrote it (NULL for rows of the
-original list) and a deletion marker. A micro-batch reduces its changes to the
-last one per id, reads only the buckets those ids live in, keeps for each id
-whichever of stored and incoming version is newer, and overwrites just those
-buckets. So a late change never overrides a newer one, a deletion is remembered
-against later stale updates, and replaying a batch after a restart changes
-nothing. The stream's checkpoint records which change files each batch read.
+The stored table has two parts: the hotel list it was first loaded from, and for
+every micro-batch the last change of each id it held. The current hotels are the
+list with the latest change of each id applied, by ``changed_at`` and ``seq``. So a
+late change never overrides a newer one, a deletion holds against later stale
+updates, and a batch costs as much as its own changes, whatever the table's size.
+
+A stop at any moment loses nothing. A list whose load did not finish is loaded
+again, and a batch that did not finish writes its own folder again. The stream's
+checkpoint records which change files each batch read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from geoenrich.operators.changes import last_changes
+from geoenrich.operators.changes import hotels_current, last_changes
 from geoenrich.schemas import HOTEL_CHANGES_SCHEMA, HOTEL_COLUMNS
-from geoenrich.storage import cut_lineage, path_exists, read_with_schema, replace_partitions
+from geoenrich.storage import path_exists, read_batches, write_batch
 
-# Hash buckets of the stored hotel table; a batch rewrites only the buckets its ids fall in.
-HOTEL_BUCKETS = 64
 
-STORED_HOTEL_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in HOTEL_COLUMNS]
-    + [
-        T.StructField("version_at", T.TimestampNTZType(), True),
-        T.StructField("version_seq", T.LongType(), True),
-        T.StructField("deleted", T.BooleanType(), True),
-        T.StructField("bucket", T.IntegerType(), True),
-    ]
-)
-
-
-def _bucket(id_col: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
-
-
-def load_hotel_table(hotels: DataFrame, path: str, buckets: int = HOTEL_BUCKETS) -> None:
-    """Store the distinct rows of the hotel list as the starting table."""
-    base = hotels.select(*HOTEL_COLUMNS).distinct().select(
-        *HOTEL_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias("version_at"),
-        F.lit(None).cast("bigint").alias("version_seq"),
-        F.lit(False).alias("deleted"),
-        _bucket(F.col("id"), buckets).alias("bucket"),
-    )
-    base.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-
-def merge_changes(changes: DataFrame, path: str, buckets: int = HOTEL_BUCKETS) -> None:
-    """Merge one batch of changes into the stored hotel table by id."""
-    spark = changes.sparkSession
-    incoming = last_changes(changes).select(
-        F.col("hotel_id").alias("id"),
-        *HOTEL_COLUMNS[1:],
-        F.col("changed_at").alias("version_at"),
-        F.col("seq").alias("version_seq"),
-        (F.col("op") == "D").alias("deleted"),
-        _bucket(F.col("hotel_id"), buckets).alias("bucket"),
-    )
-    incoming = cut_lineage(incoming)
-    touched = incoming.select("bucket").distinct()
-    stored = read_with_schema(spark, path, STORED_HOTEL_SCHEMA).join(touched, "bucket", "left_semi")
-    # Rows of the original list carry no version and lose to any change.
-    stored_version = stored.groupBy("id").agg(
-        F.max(F.when(F.col("version_at").isNotNull(), F.struct("version_at", "version_seq"))).alias("stored_v")
-    )
-    newer = (
-        incoming.join(stored_version, "id", "left")
-        .where(F.col("stored_v").isNull() | (F.struct("version_at", "version_seq") > F.col("stored_v")))
-        .drop("stored_v")
-    )
-    kept = stored.join(newer.select("id"), "id", "left_anti")
-    merged = kept.unionByName(newer.select(*[f.name for f in STORED_HOTEL_SCHEMA.fields]))
-    # Clustered explicitly, because streaming micro-batches drop rebalance hints:
-    # each touched bucket is rewritten as one file.
-    merged = cut_lineage(merged.repartition("bucket"))
-    replace_partitions(merged, path, ["bucket"], rebalance=False)
+def load_hotel_list(hotels: DataFrame, path: str) -> None:
+    """Store the distinct rows of the hotel list, unless a finished load is there already."""
+    if not path_exists(hotels.sparkSession, f"{path}/list/_SUCCESS"):
+        hotels.select(*HOTEL_COLUMNS).distinct().write.mode("overwrite").parquet(f"{path}/list")
 
 
 def current_hotels(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of the stored hotel table."""
-    stored = read_with_schema(spark, path, STORED_HOTEL_SCHEMA)
-    return stored.where(~F.col("deleted")).select(*HOTEL_COLUMNS)
+    changes = read_batches(spark, f"{path}/changes", HOTEL_CHANGES_SCHEMA)
+    return hotels_current(spark.read.parquet(f"{path}/list"), changes)
 
 
 def hotel_changes_stream_apply(
@@ -100,18 +44,19 @@ def hotel_changes_stream_apply(
 ) -> DataFrame:
     """Stream change files from ``changes_source`` into the hotel table at ``table_path``.
 
-    The table is loaded from ``hotels`` only when it does not exist yet, so a
+    The table is loaded from ``hotels`` only when no finished load exists yet, so a
     restarted job continues from the stored table and its checkpoint.
     """
-    if not path_exists(spark, table_path):
-        load_hotel_table(hotels, table_path)
+    load_hotel_list(hotels, table_path)
     reader = spark.readStream.schema(HOTEL_CHANGES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(changes_source)
-    writer = stream.writeStream.foreachBatch(lambda batch, _epoch: merge_changes(batch, table_path)).option(
-        "checkpointLocation", checkpoint
-    )
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        write_batch(last_changes(batch).select(*HOTEL_CHANGES_SCHEMA.names), f"{table_path}/changes", epoch)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()

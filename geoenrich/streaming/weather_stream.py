@@ -3,9 +3,9 @@
 Every job records its progress in a checkpoint folder, so a stopped job resumes
 where it stopped: the file source logs which files each micro-batch read, and
 aggregation state is restored from the state store, so no reading is counted
-twice or lost. Stored results are merged by key from ``update`` output, which
-carries whole new values for the keys a batch changed; replaying a batch after
-a failure therefore writes the same rows again.
+twice or lost. Each micro-batch stores whole new values for the keys it changed
+in a folder of its own, and the result takes each key's latest; replaying a batch
+after a failure writes only its own folder again. A store belongs to one checkpoint.
 
 The per-cell sums held in state grow with cells times days. The watermark
 variant bounds them by finalising each date after a lateness allowance.
@@ -20,15 +20,14 @@ from pyspark.sql import types as T
 from geoenrich.functions.geohash import DEFAULT_PRECISION
 from geoenrich.operators.aggregates import cell_sums, hotel_cell_keys, means_from_sums
 from geoenrich.operators.spatial import validate_readings
-from geoenrich.schemas import DATE_PARTS, RESULT_COLUMNS, RESULT_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
-from geoenrich.storage import path_exists, read_with_schema, upsert_partitions
+from geoenrich.schemas import DATE_PARTS, RESULT_SCHEMA, WEATHER_COLUMNS, WEATHER_SCHEMA
+from geoenrich.storage import cut_lineage, read_latest, write_batch
 
 CELL_DAILY_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in ("geohash", *DATE_PARTS)]
     + [T.StructField("n_readings", T.LongType(), True)]
     + [T.StructField(c, T.DoubleType(), True) for c in ("avg_tmpr_f", "avg_tmpr_c", "avg_lng", "avg_lat")]
 )
-CELL_DAILY_COLUMNS = tuple(f.name for f in CELL_DAILY_SCHEMA.fields)
 
 
 def read_weather_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,9 +73,8 @@ def weather_stream_cell_daily(
     sums = cell_sums(valid, DATE_PARTS, precision)
     result_path = f"{store}/result"
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select("geohash", *DATE_PARTS, "n_readings", *means_from_sums())
-        upsert_partitions(rows, result_path, ["geohash", *DATE_PARTS], DATE_PARTS, CELL_DAILY_SCHEMA)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        write_batch(batch.select("geohash", *DATE_PARTS, "n_readings", *means_from_sums()), result_path, epoch)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/cells")
     _run(writer, available_now)
@@ -84,10 +82,8 @@ def weather_stream_cell_daily(
 
 
 def read_cell_daily(spark: SparkSession, store: str) -> DataFrame:
-    path = f"{store}/result"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], CELL_DAILY_SCHEMA)
-    return read_with_schema(spark, path, CELL_DAILY_SCHEMA).select(*CELL_DAILY_COLUMNS)
+    """The stored means: for each cell and day, those of the last batch that changed them."""
+    return read_latest(spark, f"{store}/result", CELL_DAILY_SCHEMA, ["geohash", *DATE_PARTS])
 
 
 def hotel_weather_stream(
@@ -104,24 +100,21 @@ def hotel_weather_stream(
     """Keep the daily hotel weather result in ``store``/result current as readings stream in.
 
     State holds sums per (cell, date parts). Each micro-batch joins the cell-days it
-    changed to the static (name, cell) pairs of the prepared hotels and upserts the
-    resulting rows by key, so the stored rows equal the batch job's on the same input.
+    changed to the static (name, cell) pairs of the prepared hotels, computed once, and
+    stores the resulting rows; the latest of each key equal the batch job's on the same input.
     """
-    names = hotel_cell_keys(prepared, "name")
+    names = cut_lineage(hotel_cell_keys(prepared, "name"))
     stream = read_weather_stream(spark, source, files_per_batch)
     valid = validate_readings(stream, precision).where(F.col("reason").isNull())
     sums = cell_sums(valid, DATE_PARTS, precision)
     result_path = f"{store}/result"
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.join(names, "geohash").select(*DATE_PARTS, "name", "geohash", *means_from_sums())
-        upsert_partitions(rows, result_path, [*DATE_PARTS, "name", "geohash"], DATE_PARTS, RESULT_SCHEMA)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        write_batch(batch.join(names, "geohash").select(*DATE_PARTS, "name", "geohash", *means_from_sums()), result_path, epoch)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/daily")
     _run(writer, available_now)
-    if not path_exists(spark, result_path):
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return read_with_schema(spark, result_path, RESULT_SCHEMA).select(*RESULT_COLUMNS)
+    return read_latest(spark, result_path, RESULT_SCHEMA, [*DATE_PARTS, "name", "geohash"])
 
 
 def _dedup_key(c: str, dtype) -> F.Column:
