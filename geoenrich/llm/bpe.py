@@ -1,124 +1,61 @@
 """Byte-level BPE by tree reduction: encode halves, join neighbours at their boundary.
 
-Token sequences under this join form a monoid. A sequence is the encoding of its bytes
-exactly if every two neighbouring tokens are the encoding of theirs, so after a window
-around the boundary is encoded anew, the tokens outside are final once both edges of
-the window pass that test; until then the window grows. Between words nothing has to be
-encoded anew. Leaves of the tree are encoded directly.
+A text is halved, wherever that cuts it, down to short leaves. Two neighbours' tokens are
+joined by encoding a window around the boundary anew. The window grows until both of its
+edges lie where the split pattern always cuts, before a space that a visible character
+follows: no merge crosses such an edge, whatever stands on its other side, so the tokens
+outside are final. Decoding joins the bytes of the tokens.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
-import re
 import struct
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Longest text, and longest match of the split pattern in bytes, that is encoded in one go.
-LEAF_CHARACTERS = 8_192
-LEAF_BYTES = 32
-
-#: The split pattern always cuts at a space before a visible character.
-_CUT = re.compile(r" (?=\S)")
+#: Longest text that is encoded without halving it.
+LEAF_CHARACTERS = 256
 
 
 def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _starts_word(token: bytes) -> bool:
+    start = token.decode("utf-8", "ignore")[:2]
+    return len(start) == 2 and start[0] == " " and not start[1].isspace()
+
+
 class Codec:
     """Encodes and decodes with the ranks of one ``.tiktoken`` vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pattern = regex.compile(pattern)
-        self.fits = lru_cache(1 << 16)(lambda a, b: self.merged(self.tokens[a] + self.tokens[b]) == [a, b])
-        self.leaf = tiktoken.Encoding("leaf", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-    def merged(self, piece: bytes) -> list[int]:
-        """Merge the pair of lowest rank, leftmost first, until no pair has a rank."""
-        if len(piece) > 2 * LEAF_BYTES:
-            return self._merged_long(piece)
-        parts, none = [piece[i : i + 1] for i in range(len(piece))], 1 << 32
-        rank = self.ranks.get
-        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-        while pairs and (least := min(pairs)) < none:
-            at = pairs.index(least)
-            parts[at : at + 2] = [self.tokens[least]]
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], none)
-        return [self.ranks[p] for p in parts]
-
-    def _merged_long(self, piece: bytes) -> list[int]:
-        """The same with a heap of pairs: for windows that keep growing, as over one repeated letter."""
-        n, ranks = len(piece), self.ranks
-        end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        alive = [True] * n
-
-        def pair(i: int) -> tuple[int, int, int] | None:
-            if i < 0 or end[i] >= n:
-                return None
-            stop = end[end[i]]
-            rank = ranks.get(piece[i:stop])
-            return None if rank is None else (rank, i, stop)
-
-        heap = [p for i in range(n) if (p := pair(i))]
-        heapq.heapify(heap)
-        while heap:
-            rank, i, stop = heapq.heappop(heap)
-            if not alive[i] or end[i] >= n or end[end[i]] != stop:
-                continue
-            alive[end[i]] = False
-            end[i] = stop
-            if stop < n:
-                before[stop] = i
-            for near in (before[i], i):
-                if fresh := pair(near):
-                    heapq.heappush(heap, fresh)
-        return [ranks[piece[i : end[i]]] for i in range(n) if alive[i]]
+        self.word_starts = {rank for token, rank in ranks.items() if _starts_word(token)}
+        self.leaf = tiktoken.Encoding("leaf", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
-        """The encoding of two neighbours' bytes together."""
-        i = j = 1
-        while True:
-            i, j = min(i, len(left)), min(j, len(right))
-            window = self.merged(self.decode(left[-i:] + right[:j]))
-            left_done = i == len(left) or self.fits(left[-i - 1], window[0])
-            right_done = j == len(right) or self.fits(window[-1], right[j])
-            if left_done and right_done:
-                return left[:-i] + window + right[j:]
-            i, j = i if left_done else 2 * i, j if right_done else 2 * j
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Tokens of one match of the split pattern; a match in the vocabulary is one token."""
-        return [self.ranks[piece]] if piece in self.ranks else self._reduced(piece)
-
-    def _reduced(self, piece: bytes) -> list[int]:
-        if len(piece) <= LEAF_BYTES:
-            return self.merged(piece)
-        half = len(piece) // 2
-        return self.join(self._reduced(piece[:half]), self._reduced(piece[half:]))
+        """The encoding of two neighbours' texts together."""
+        begin, end, starts = len(left) - 1, 0, self.word_starts
+        while begin > 0 and left[begin] not in starts:
+            begin -= 1
+        while end < len(right) and right[end] not in starts:
+            end += 1
+        window = self.decode(left[begin:] + right[:end]).decode()
+        return left[:begin] + self.leaf(window) + right[end:]
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text: of its halves, cut between words if it has any."""
         if len(text) <= LEAF_CHARACTERS:
-            return self.leaf.encode_ordinary(text)
-        if cut := _CUT.search(text, len(text) // 2) or _CUT.search(text, 1):
-            return self.encode(text[: cut.start()]) + self.encode(text[cut.start() :])
-        return [i for piece in self.pattern.findall(text) for i in self.encode_piece(piece.encode())]
+            return self.leaf(text)
+        half = len(text) // 2
+        return self.join(self.encode(text[:half]), self.encode(text[half:]))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -20,18 +20,20 @@ def _file(name: str) -> bytes:
 
 
 def test_tree_encoding_equals_the_library_and_round_trips():
-    codec = bpe.Codec(bpe.read_ranks(_file("byte_bpe_50k.tiktoken")))
-    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    ranks = bpe.read_ranks(_file("byte_bpe_50k.tiktoken"))
+    codec = bpe.Codec(ranks)
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(3)
-    texts = ["", " ", "a" * 9000, "x  y\n \tz" * 3000, "=-" * 9000]
+    texts = ["", " ", "a" * 9000, "x  y\n \tz" * 3000, "a\u2003b \u3000c \u00a0 d\x1c e " * 900, "=-" * 9000]
     for alphabet in ("ab", "a b\n\t  ", "the'sré 12 ", "thing ", "aeioù日本語 "):
         texts += ["".join(pick.choice(alphabet) for _ in range(n)) for n in (1, 40, 300, 20_000)]
     for text in texts:
         ids = codec.encode(text)
         assert ids == library.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
-        pieces = [i for piece in codec.pattern.findall(text[:3000]) for i in codec.encode_piece(piece.encode())]
-        assert pieces == library.encode_ordinary(text[:3000])
+        for cut in (1, len(text) // 3, len(text) - 1):
+            if 0 < cut < len(text):
+                assert codec.join(codec.encode(text[:cut]), codec.encode(text[cut:])) == ids
 
 
 def test_plans_place_every_piece_once_and_nearly_fill_sequences():
