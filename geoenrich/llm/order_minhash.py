@@ -2,9 +2,12 @@
 
 A text's k-mers are pairs of neighbouring words, numbered by occurrence so that repeats
 count. Hashes deal the numbered k-mers into slots, and each slot keeps its smallest. One
-component of a signature takes the smallest k-mers of ``TUPLE`` slots in the order in which
+component of a signature takes the smallest k-mers of two slots in the order in which
 they stand in the text. Two texts agree on it only if they share those k-mers and their
 order, so moving text about lowers the likeness, as it raises the edit distance.
+
+A text's k-mers stay together in one array of numbers, so no row is made for a k-mer and
+nothing is shuffled for a signature.
 """
 
 from __future__ import annotations
@@ -14,36 +17,70 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COMPONENTS, TUPLE = 32, 2
-#: Bits of a packed k-mer that hold its place; the others hold its hash.
+#: Components of a signature: two slots each, named by the upper bits of a hash.
+COMPONENT_BITS = 5
+COMPONENTS = 1 << COMPONENT_BITS
+#: Bits of a packed k-mer that hold its place; those above hold its hash.
 PLACE_BITS = 24
+_PLACE = (1 << PLACE_BITS) - 1
 #: Neighbouring ids are handled together, in groups of two to this power.
 GROUP_BITS = 8
 _EMPTY = "-" * 8
 
 
-def signatures(texts: DataFrame, key: list[str]) -> DataFrame:
-    """``fingerprint`` of each ``text``: a component is 8 hex digits, or dashes if it has no k-mer.
+def _hash(packed: Column) -> Column:
+    return F.shiftrightunsigned(packed, PLACE_BITS)
+
+
+def _pack(hashed: Column, place: Column) -> Column:
+    return hashed.bitwiseAND(~_PLACE).bitwiseOR(place.cast("long").bitwiseAND(_PLACE))
+
+
+def with_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column ``name``: the signature of the column ``text``, which may not be null.
 
-    The columns ``key`` name a text. Rows should be partitioned by the first of them, as
-    then nothing else is shuffled. Texts without words are left out.
+    A component is 8 hex digits, or dashes if it has no k-mer, as all have in a text
+    without words.
     """
-    words = F.filter(F.split("text", "[ \\t-\\r]+"), lambda w: w != "")
-    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
-    kmers = texts.select(*key, words.alias("words")).select(
-        *key, F.posexplode(F.zip_with("words", following, lambda a, b: F.xxhash64(a, b))).alias("place", "kmer")
+    words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")
+    following = F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1)))
+    kmers = F.zip_with("_words", following, lambda a, b: F.xxhash64(a, b))
+    sorted_kmers = F.sort_array(F.transform(kmers, _pack))
+
+    # Equal k-mers stand side by side, in text order; strides of halving length find the first.
+    strides = F.array(*[F.lit(1 << k) for k in reversed(range(PLACE_BITS))])
+
+    def same(kmer: Column, at: Column) -> Column:
+        return (at >= 0) & (_hash(F.get("_kmers", at)) == _hash(kmer))
+
+    def numbered(kmer: Column, at: Column) -> Column:
+        first = F.aggregate(strides, at, lambda to, stride: F.when(same(kmer, to - stride), to - stride).otherwise(to))
+        earlier = F.when(same(kmer, at - 1), at - first).otherwise(0)
+        return _pack(F.xxhash64(_hash(kmer), earlier), kmer)
+
+    def slot(kmer: Column) -> Column:
+        return F.shiftrightunsigned(kmer, 63 - COMPONENT_BITS)
+
+    least = F.filter("_numbered", lambda k, at: (at == 0) | (slot(F.get("_numbered", at - 1)) != slot(k)))
+
+    def component(number: Column) -> Column:
+        held = F.filter("_least", lambda k: F.shiftrightunsigned(k, 64 - COMPONENT_BITS) == number)
+        in_text_order = F.array_sort(F.transform(held, lambda k: F.struct(k.bitwiseAND(_PLACE).alias("place"), _hash(k).alias("hash"))))
+        digits = F.substring(F.lpad(F.hex(F.xxhash64(F.transform(in_text_order, lambda k: k["hash"]))), 16, "0"), 9, 8)
+        return F.when(F.size(held) == 0, _EMPTY).otherwise(F.lower(digits))
+
+    numbers = F.array(*[F.lit(c).cast("long") for c in range(COMPONENTS)])
+    return (
+        texts.withColumn("_words", words)
+        .withColumn("_kmers", sorted_kmers)
+        .drop("_words")
+        .withColumn("_numbered", F.sort_array(F.transform("_kmers", numbered)))
+        .drop("_kmers")
+        .withColumn("_least", least)
+        .drop("_numbered")
+        .withColumn(name, F.array_join(F.transform(numbers, component), ""))
+        .drop("_least")
     )
-    number = F.row_number().over(Window.partitionBy(*key, "kmer").orderBy("place"))
-    hashed = kmers.select(*key, "place", F.xxhash64("kmer", number).alias("hash"))
-    packed = F.shiftleft(F.shiftrightunsigned("hash", PLACE_BITS), PLACE_BITS).bitwiseOR(F.col("place").cast("long").bitwiseAND((1 << PLACE_BITS) - 1))
-    slot = F.pmod("hash", F.lit(COMPONENTS * TUPLE)).cast("int")
-    least = hashed.groupBy(*key, slot.alias("slot")).agg(F.min(packed).alias("least"))
-    component = F.floor(F.col("slot") / TUPLE).cast("int")
-    held = least.groupBy(*key).agg(F.collect_list(F.struct(component.alias("c"), F.col("least").bitwiseAND((1 << PLACE_BITS) - 1).alias("place"), F.shiftrightunsigned("least", PLACE_BITS).alias("hash"))).alias("held"))
-    part = lambda c: F.transform(F.filter(F.array_sort("held"), lambda h: h["c"] == c), lambda h: h["hash"])
-    digits = lambda hashes: F.when(F.size(hashes) == 0, _EMPTY).otherwise(F.substring(F.lpad(F.hex(F.xxhash64(hashes)), 16, "0"), 9, 8))
-    numbers = F.array(*[F.lit(c) for c in range(COMPONENTS)])
-    return held.select(*key, F.lower(F.array_join(F.transform(numbers, lambda c: digits(part(c))), "")).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -66,38 +103,31 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     group = F.shiftright(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long")), GROUP_BITS)
     source = docs.select(group.alias("group"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    partitions = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = with_signature(source, "text", "fingerprint").repartition(partitions, "group")
+    in_order = Window.partitionBy("group").orderBy(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
+    rows = dealt.select(
+        "*", F.row_number().over(in_order).alias("row"), F.lead("text").over(in_order).alias("next_text"), F.lead("fingerprint").over(in_order).alias("next")
+    )
 
-    # The first row of a group is also a guest at the end of the group before it.
-    ids = source.groupBy("group").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text"))).alias("first"))
+    # The last row of a group is followed by the first row of the next group.
     whole = Window.orderBy("group")
-    before = ids.select(
-        "group", "first", F.coalesce(F.lag("group").over(whole), F.last("group").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(0).cast("long")).alias("host")
-    )
-    leads = (F.coalesce("doc_id", F.lit(-1)) == F.col("first.id")) & (F.xxhash64("text") == F.col("first.text"))
-    home, visit = F.struct("group", F.lit(0).alias("guest")), F.struct(F.col("host").alias("group"), F.lit(1).alias("guest"))
-    seats = F.explode(F.when(leads, F.array(home, visit)).otherwise(F.array(home)))
-    partitions = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seated = source.join(before, "group").select("doc_id", "text", seats.alias("seat")).select("seat.*", "doc_id", "text").repartition(partitions, "group")
-    numbered = seated.withColumn("row", F.row_number().over(Window.partitionBy("group").orderBy("guest", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))))
-    following = Window.partitionBy("group").orderBy("row")
+    last_group = F.last("group").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    hosts = source.select("group").distinct().select("group", F.coalesce(F.lag("group").over(whole), last_group).alias("host"))
+    first = rows.where(F.col("row") == 1).select("group", F.col("text").alias("first_text"), F.col("fingerprint").alias("first"))
+    guests = first.join(hosts, "group").drop("group")
+    followed = rows.join(guests, (F.col("group") == F.col("host")) & F.col("next").isNull(), "left")
+
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring(F.coalesce(F.lead("text").over(following), F.lit("")), F.lit(1), half))
-    texts = numbered.withColumn("edited", edited).select(
-        "group", "row", "guest", "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited"
-    )
-    key = ["group", "row", "form"]
-    forms = F.explode(F.array(F.struct(F.lit(0).alias("form"), "text"), F.struct(F.lit(1).alias("form"), F.col("edited").alias("text"))))
-    signed = signatures(texts.select("group", "row", forms.alias("f")).select("group", "row", "f.*"), key)
-    both = signed.groupBy("group", "row").agg(
-        F.max(F.when(F.col("form") == 0, F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("form") == 1, F.col("fingerprint"))).alias("other")
-    )
-    none = F.lit(_EMPTY * COMPONENTS)
-    joined = texts.drop("text", "edited").join(both, ["group", "row"], "left")
-    named = joined.withColumn("fingerprint", F.coalesce("own", none)).withColumn("edited_fingerprint", F.coalesce("other", none))
-    paired = named.withColumn("next", F.lead("fingerprint").over(following)).where(F.col("guest") == 0)
-    return paired.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring(F.coalesce("next_text", "first_text"), F.lit(1), half))
+    texts = followed.select("doc_id", n_chars.cast("long").alias("n_chars"), "fingerprint", F.coalesce("next", "first").alias("next"), edited.alias("edited"))
+    return with_signature(texts, "edited", "edited_fingerprint").select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
     )
