@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from geoenrich.llm import licenses
 from geoenrich.llm.embeddings import near_duplicate_vectors
 from geoenrich.llm.labelled import fold
 from geoenrich.llm.language_model import DEPTH, score_texts
-from geoenrich.llm.order_minhash import compare_with_next
+from geoenrich.llm.order_minhash import compare_with_next, with_signature
 from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import fingerprint_of, near_duplicates
 from geoenrich.llm.substring import remove_repeated_passages
@@ -143,6 +145,28 @@ def test_fingerprints_of_edited_and_next_texts(docs):
     assert found[0].fingerprint == found[20].fingerprint != found[1].fingerprint
 
 
+def _signature(words):
+    """The signature of a list of words, made with a dictionary of counts and plain sorting."""
+    hashed = lambda seed, *parts: hashed(xxhash.xxh64_intdigest(parts[0], seed), *parts[1:]) if parts else seed
+    seen, slots = Counter(), {}
+    for place, pair in enumerate(zip(words, words[1:] + [None])):
+        kmer = hashed(42, *(w for w in pair if w is not None)) >> 24
+        number = hashed(42, struct.pack("<q", kmer), struct.pack("<i", seen[kmer])) >> 24
+        seen[kmer] += 1
+        slots[number >> 34] = min(slots.get(number >> 34, (1 << 40, 0)), (number, place))
+    parts = []
+    for component in range(32):
+        held = sorted((slots[s][::-1] for s in (2 * component, 2 * component + 1) if s in slots))
+        parts.append(f"{hashed(42, *(struct.pack('<q', n) for _, n in held)) & 0xFFFFFFFF:08x}" if held else "-" * 8)
+    return "".join(parts)
+
+
+def test_signatures_match_plain_counting(docs):
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("text")
+    for row in with_signature(texts, "text", "signature").collect():
+        assert row.signature == _signature(row.text.split())
+
+
 def test_licence_phrases_and_notices():
     words = licenses.words_of("x CC-BY. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its documentation files".encode())
     notices = [licenses.words_of(t.encode()) for _, t in licenses.TEMPLATES]
