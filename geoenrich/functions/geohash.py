@@ -155,7 +155,7 @@ def geohash_from_indexes_sql(x: str, y: str, precision: int = DEFAULT_PRECISION)
     """Geohash text of the cell with indexes ``x`` and ``y`` as a plain SQL expression.
 
     It interleaves the bits one at a time and looks characters up one by one, an
-    implementation independent of the Morton spread and ``conv`` used above.
+    implementation independent of the expression above.
     """
     nx, ny = bit_counts(precision)
     n = nx + ny

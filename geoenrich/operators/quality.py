@@ -3,7 +3,7 @@
 Counting copies groups on all eight columns; Spark's grouping treats NULL as
 equal to NULL and NaN as equal to NaN, which is what "identical row" means here.
 Per-date reports first reduce the feed to one row per distinct reading with its
-copy count, so the per-date step works on a much smaller table.
+copy count, so the per-date step needs no distinct count of its own.
 """
 
 from __future__ import annotations

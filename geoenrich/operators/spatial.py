@@ -59,8 +59,8 @@ def valid_readings(weather: DataFrame, precision: int = DEFAULT_PRECISION, *, on
 
 
 def quarantined_readings(weather: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Invalid readings with the reason they were set aside."""
-    return validate_readings(weather, precision).where(F.col("reason").isNotNull()).drop("geohash")
+    """Invalid readings with the columns of valid ones and the reason they were set aside."""
+    return validate_readings(weather, precision).where(F.col("reason").isNotNull())
 
 
 def geohash_hotels(hotels: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
