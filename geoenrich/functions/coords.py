@@ -49,5 +49,13 @@ def haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
 
 
 def coord_text(value: Column) -> Column:
-    """Decimal text of a numeric coordinate, as the position is written back onto a hotel row."""
-    return value.cast("string")
+    """Plain decimal text of a numeric coordinate, as the position is written back onto a hotel row.
+
+    Values close to zero, which a cast writes with an exponent, are spelled out with the same digits.
+    """
+    text = value.cast("string")
+    small = r"^(-?)(\d)\.(\d+)E-(\d+)$"
+    sign, first, others, exponent = (F.regexp_extract(text, small, k) for k in range(1, 5))
+    digits = F.concat(first, F.when(others == "0", "").otherwise(others))
+    spelled = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), exponent.try_cast("int") - 1), digits)
+    return F.when(text.rlike(small), spelled).otherwise(text)

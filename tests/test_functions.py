@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from geoenrich.functions.coords import haversine_km, parse_coord
+from geoenrich.functions.coords import coord_text, haversine_km, parse_coord
 from geoenrich.functions.geohash import GEOHASH_ALPHABET, cell_index, geohash, geohash_of_index
 from geoenrich.functions.text import normalize_text, normalize_text_value
 
@@ -126,3 +126,10 @@ def test_normalize_text(spark):
     assert got[:2] == ["grand hotel", "grand hotel"]
     assert got[2] == "caf\u00e9 strasse"
     assert got[3] is None
+
+
+def test_coordinates_become_plain_decimal_text(spark):
+    values = [0.0005, -0.00012345, 1e-9, 0.0, 12.5, -179.999, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", coord_text(F.col("v")).alias("text")).collect()
+    assert [r.text for r in rows] == ["0.0005", "-0.00012345", "0.000000001", "0.0", "12.5", "-179.999", None]
+    assert all(r.v is None or float(r.text) == r.v for r in rows)
