@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from geoenrich.storage import new_work_dir
 
 #: Bytes of context, and those of them that the shared top of the trees looks at.
-DEPTH, TOP = 4, 1
+DEPTH, TOP = 5, 1
 _END = b"\xff"
 _START = b"\x00" * DEPTH
 _LISTED = "part int, bucket int, words array<binary>, word_counts array<long>, runs array<long>, run_counts array<long>"

@@ -134,6 +134,13 @@ def test_likelihoods_mix_every_depth_of_context(spark):
         assert row.score == pytest.approx(sum(math.log10(p if bit else 1 - p) for p, bit in ones), rel=1e-5)
 
 
+def test_likelihoods_see_the_fifth_byte_before(spark):
+    texts = ["the quick brown fox jumps over the lazy dog"] + ["1abcd1", "2abcd2"] * 20 + ["1abcd1", "1abcd2"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") > 40).collect()}
+    assert found[41] > found[42] + 0.5
+
+
 def test_fingerprints_of_edited_and_next_texts(docs):
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = sorted((i, t.decode()) for i, t in _texts(docs).items())
