@@ -1,10 +1,14 @@
 """Document fingerprints by Order MinHash, in Spark's own functions.
 
 A text's k-mers are pairs of neighbouring words, numbered by occurrence so that repeats
-count. Hashes deal the numbered k-mers into slots, and each slot keeps its smallest. One
-component of a signature takes the smallest k-mers of two slots in the order in which
-they stand in the text. Two texts agree on it only if they share those k-mers and their
-order, so moving text about lowers the likeness, as it raises the edit distance.
+count, and hashed. One component of a signature takes the two smallest k-mers in the order
+in which they stand in the text. Two texts agree on it only if they share those k-mers and
+their order, so moving text about lowers the likeness, as it raises the edit distance.
+
+What is smallest differs by component: each flips other upper bits of the hashes. The upper
+bits deal the k-mers into slots, and as no component can take more than the two smallest of
+a slot, only those are kept. In a long text every component has a slot of its own; in a
+short one it takes k-mers from further slots, so it has two whenever the text has two.
 
 A text's k-mers stay together in one array of numbers, so no row is made for a k-mer and
 nothing is shuffled for a signature.
@@ -17,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Components of a signature: two slots each, named by the upper bits of a hash.
+#: Components of a signature, each with its own value of so many upper bits of a hash.
 COMPONENT_BITS = 5
 COMPONENTS = 1 << COMPONENT_BITS
 #: Bits of a packed k-mer that hold its place; those above hold its hash.
@@ -39,8 +43,7 @@ def _pack(hashed: Column, place: Column) -> Column:
 def with_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``: the signature of the column ``text``, which may not be null.
 
-    A component is 8 hex digits, or dashes if it has no k-mer, as all have in a text
-    without words.
+    A component is 8 hex digits, or dashes in a text without words.
     """
     words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")
     following = F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1)))
@@ -59,17 +62,17 @@ def with_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
         return _pack(F.xxhash64(_hash(kmer), earlier), kmer)
 
     def slot(kmer: Column) -> Column:
-        return F.shiftrightunsigned(kmer, 63 - COMPONENT_BITS)
+        return F.shiftrightunsigned(kmer, 64 - COMPONENT_BITS)
 
-    least = F.filter("_numbered", lambda k, at: (at == 0) | (slot(F.get("_numbered", at - 1)) != slot(k)))
+    least = F.filter("_numbered", lambda k, at: (at < 2) | (slot(F.get("_numbered", at - 2)) != slot(k)))
 
-    def component(number: Column) -> Column:
-        held = F.filter("_least", lambda k: F.shiftrightunsigned(k, 64 - COMPONENT_BITS) == number)
-        in_text_order = F.array_sort(F.transform(held, lambda k: F.struct(k.bitwiseAND(_PLACE).alias("place"), _hash(k).alias("hash"))))
+    def component(flipped: Column) -> Column:
+        smallest = F.slice(F.sort_array(F.transform("_least", lambda k: k.bitwiseXOR(flipped))), 1, 2)
+        in_text_order = F.array_sort(F.transform(smallest, lambda k: F.struct(k.bitwiseAND(_PLACE).alias("place"), _hash(k.bitwiseXOR(flipped)).alias("hash"))))
         digits = F.substring(F.lpad(F.hex(F.xxhash64(F.transform(in_text_order, lambda k: k["hash"]))), 16, "0"), 9, 8)
-        return F.when(F.size(held) == 0, _EMPTY).otherwise(F.lower(digits))
+        return F.when(F.size("_least") == 0, _EMPTY).otherwise(F.lower(digits))
 
-    numbers = F.array(*[F.lit(c).cast("long") for c in range(COMPONENTS)])
+    flips = F.array(*[F.shiftleft(F.lit(c).cast("long"), 64 - COMPONENT_BITS) for c in range(COMPONENTS)])
     return (
         texts.withColumn("_words", words)
         .withColumn("_kmers", sorted_kmers)
@@ -78,7 +81,7 @@ def with_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
         .drop("_kmers")
         .withColumn("_least", least)
         .drop("_numbered")
-        .withColumn(name, F.array_join(F.transform(numbers, component), ""))
+        .withColumn(name, F.array_join(F.transform(flips, component), ""))
         .drop("_least")
     )
 

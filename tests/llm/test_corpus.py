@@ -16,7 +16,7 @@ from geoenrich.llm import licenses
 from geoenrich.llm.embeddings import near_duplicate_vectors
 from geoenrich.llm.labelled import fold
 from geoenrich.llm.language_model import DEPTH, score_texts
-from geoenrich.llm.order_minhash import compare_with_next, with_signature
+from geoenrich.llm.order_minhash import compare_with_next, likeness, with_signature
 from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import fingerprint_of, near_duplicates
 from geoenrich.llm.substring import remove_repeated_passages
@@ -155,16 +155,17 @@ def test_fingerprints_of_edited_and_next_texts(docs):
 def _signature(words):
     """The signature of a list of words, made with a dictionary of counts and plain sorting."""
     hashed = lambda seed, *parts: hashed(xxhash.xxh64_intdigest(parts[0], seed), *parts[1:]) if parts else seed
-    seen, slots = Counter(), {}
+    seen, kmers = Counter(), []
     for place, pair in enumerate(zip(words, words[1:] + [None])):
         kmer = hashed(42, *(w for w in pair if w is not None)) >> 24
-        number = hashed(42, struct.pack("<q", kmer), struct.pack("<i", seen[kmer])) >> 24
+        kmers.append((hashed(42, struct.pack("<q", kmer), struct.pack("<i", seen[kmer])) >> 24, place))
         seen[kmer] += 1
-        slots[number >> 34] = min(slots.get(number >> 34, (1 << 40, 0)), (number, place))
     parts = []
     for component in range(32):
-        held = sorted((slots[s][::-1] for s in (2 * component, 2 * component + 1) if s in slots))
-        parts.append(f"{hashed(42, *(struct.pack('<q', n) for _, n in held)) & 0xFFFFFFFF:08x}" if held else "-" * 8)
+        # Hashes have 40 bits here; their order is that of signed numbers.
+        smallest = sorted(kmers, key=lambda k: k[0] ^ (component << 35) ^ (1 << 39))[:2]
+        in_text_order = sorted(smallest, key=lambda k: k[1])
+        parts.append(f"{hashed(42, *(struct.pack('<q', n) for n, _ in in_text_order)) & 0xFFFFFFFF:08x}" if kmers else "-" * 8)
     return "".join(parts)
 
 
@@ -174,6 +175,17 @@ def test_signatures_match_plain_counting(docs):
         assert row.signature == _signature(row.text.split())
 
 
+def test_reordering_short_texts_lowers_their_likeness(spark):
+    random = np.random.default_rng(3)
+    rows = []
+    for _ in range(40):
+        quarters = [" ".join(f"w{k}" for k in random.integers(0, 10_000, 8)) for _ in range(4)]
+        rows.append((" ".join(quarters), " ".join(quarters[::-1])))
+    signed = with_signature(with_signature(spark.createDataFrame(rows, "a string, b string"), "a", "of_a"), "b", "of_b")
+    found = [r[0] for r in signed.select(likeness(F.col("of_a"), F.col("of_b"))).collect()]
+    assert np.mean(found) < 0.3
+
+
 def test_licence_phrases_and_notices():
     words = licenses.words_of("x CC-BY. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its documentation files".encode())
     notices = [licenses.words_of(t.encode()) for _, t in licenses.TEMPLATES]
