@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.llm.jobs import SEQUENCE_TOKENS, tokenizer_file
-from geoenrich.llm.packing import pack, token_pieces
+from geoenrich.llm.packing import added_tokens, pack, token_pieces
 from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import near_duplicates
 from geoenrich.llm.substring import remove_repeated_passages
@@ -51,7 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut texts into token pieces and give each its place in a training sequence."""
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
+    added = added_tokens(tokenizer_file("byte_bpe_50k.json"))
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added, SEQUENCE_TOKENS)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
 
 

@@ -44,7 +44,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS)
+    added = packing.added_tokens(tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), added, SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS)
 

@@ -15,6 +15,8 @@ Pieces then look up their place by length and rank among the pieces of that leng
 
 from __future__ import annotations
 
+import json
+import re
 from bisect import bisect_left, insort
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -39,15 +41,28 @@ def _encoding(vocabulary: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
 
 
-def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def added_tokens(tokenizer: bytes) -> dict[str, int]:
+    """Tokens that stand for themselves wherever a text has them, with their ids, from a tokenizer's JSON file."""
+    listed = json.loads(tokenizer)["added_tokens"]
+    if any(token[rule] for token in listed for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {token["content"]: token["id"] for token in listed}
+
+
+def token_pieces(
+    docs: DataFrame, vocabulary: bytes, added: dict[str, int], capacity: int, end_id: int = 0, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
     """Encode ``text`` and cut it: rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    ``vocabulary`` is the content of a ``.tiktoken`` file; ``ids`` are little-endian
-    unsigned 32-bit integers. ``end_id`` follows every text, also an empty
+    ``vocabulary`` is the content of a ``.tiktoken`` file, and ``added`` has the tokens that
+    texts are cut at before they are encoded (see :func:`added_tokens`); ``ids`` are
+    little-endian unsigned 32-bit integers. ``end_id`` follows every text, also an empty
     or null one. A text over ``capacity`` tokens is cut into pieces of that length, of
     which the first takes what is left over. Other columns of ``docs`` are ignored.
     """
     end = id_bytes([end_id])
+    # The longest token wins where several start; without any, nothing matches.
+    marks = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
 
     def pieces(ids: bytes) -> list[bytes]:
         first = (len(ids) // 4 - 1) % capacity + 1
@@ -56,7 +71,15 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
-        encode = _encoding(vocabulary, pattern).encode_ordinary
+        ordinary = _encoding(vocabulary, pattern).encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            first, *others = re.split(f"({marks})", text)
+            ids = ordinary(first)
+            for mark, part in zip(others[::2], others[1::2]):
+                ids += [added[mark], *ordinary(part)]
+            return ids
+
         decoded = (text.decode("utf-8", "replace") if text else "" for text in texts)
         return pd.Series([pieces(id_bytes(encode(text)) + end) for text in decoded], dtype=object)
 

@@ -52,8 +52,9 @@ def test_plans_place_every_piece_once_and_nearly_fill_sequences():
 def test_packed_pieces_hold_the_tokenizer_ids(spark):
     library = Tokenizer.from_str(_file("byte_bpe_50k.json").decode())
     texts = {1: "Some words, and more.", 2: None, 3: "", 4: "one two three " * 40, 5: "Some words, and more."}
+    texts |= {6: "one text<|endoftext|>another", 7: "<|endoftext|><|endoftext|> a <|endoftext|>\n" * 9}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("piece", F.lit("clash"))
-    pieces = packing.token_pieces(docs, _file("byte_bpe_50k.tiktoken"), 50)
+    pieces = packing.token_pieces(docs, _file("byte_bpe_50k.tiktoken"), packing.added_tokens(_file("byte_bpe_50k.json")), 50)
     rows = packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("crc")), 50).collect()
     for doc_id, text in texts.items():
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
