@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geoenrich.llm.jobs import SEQUENCE_TOKENS, tokenizer_file
 from geoenrich.llm.packing import added_tokens, pack, token_pieces
 from geoenrich.llm.quality import fit_quality, quality_score
-from geoenrich.llm.simhash import near_duplicates
+from geoenrich.llm.simhash import first_of_near_duplicates
 from geoenrich.llm.substring import remove_repeated_passages
 from geoenrich.llm.toxicity import fit_toxicity, toxicity_score
 from geoenrich.sources.tables import read_table
@@ -33,10 +33,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, that of the smallest id."""
+    return first_of_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from geoenrich.llm import licenses
 from geoenrich.llm.embeddings import near_duplicate_vectors
 from geoenrich.llm.labelled import fold
@@ -65,6 +66,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    text = lambda k: " ".join(f"w{k}x{n}" for n in range(40))
+    rows = [(1, text(1)), (1, text(1)), (2, text(1)), (3, text(2)), (3, text(3)), (None, text(3)), (None, text(4)), (None, text(4)), (None, text(5))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    want = [(1, text(1)), (3, text(2)), (3, text(3)), (None, text(4)), (None, text(5))]
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == want
+
+
 def test_vectors_match_all_pairs(spark):
     random = np.random.default_rng(1)
     base = random.standard_normal((40, 8))
