@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from geoenrich.llm import bpe, licenses, packing
 from geoenrich.llm.embeddings import near_duplicate_vectors
+from geoenrich.llm.exact_dedup import exact_duplicates
+from geoenrich.llm.fill_in_middle import fill_in_middle, restored
 from geoenrich.llm.labelled import fold
 from geoenrich.llm.language_model import score_texts
 from geoenrich.llm.order_minhash import compare_with_next
@@ -20,6 +22,7 @@ from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import near_duplicates
 from geoenrich.llm.substring import remove_repeated_passages
 from geoenrich.llm.toxicity import fit_toxicity, toxicity_score
+from geoenrich.llm.vector_codes import codebooks_sha256, compress_vectors
 from geoenrich.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -113,3 +116,36 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit-sensitive fingerprints of every document, and their likeness to an edited and the next text."""
     return compare_with_next(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with the squared error of each and of its label."""
+    codes, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks_sha256(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for white space, and the one of each that stays."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text rebuilt from that."""
+    docs = read_table(spark, data_dir, "documents")
+    made = docs.select("doc_id", fill_in_middle(F.col("doc_id"), F.col("text")).alias("made")).select("doc_id", "made.*")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
