@@ -105,6 +105,10 @@ def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.geocode_misses(tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir))
 
 
+def geocode_miss_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    return geocoding.geocode_miss_suggestions(tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir), max_edits)
+
+
 def gazetteer_conflicts(spark: SparkSession, data_dir: str, min_km: float = 5.0) -> DataFrame:
     return geocoding.gazetteer_conflicts(tables.gazetteer(spark, data_dir), min_km)
 

@@ -21,7 +21,9 @@ from geoenrich.functions.coords import coord_text, haversine_km, parse_coord
 from geoenrich.functions.coords import haversine_sql, parse_coord_sql
 from geoenrich.functions.geohash import geohash_sql
 from geoenrich.functions.geohash import geohash, valid_position
+from geoenrich.functions.text import normalize_text
 from geoenrich.operators.cleaning import drop_na_coords
+from geoenrich.operators.near_text import near_texts
 
 LOOKUP_COLUMNS = ("address", "country", "any_country", "match_rank", "lat", "lng")
 
@@ -161,6 +163,29 @@ def geocode_misses(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def geocode_miss_suggestions(hotels: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Known addresses nearly equal to those of hotels that no candidate answers.
+
+    One row for each unanswered (address, country) and answered one whose normalised
+    addresses are at most ``max_edits`` characters apart and whose countries agree. Requests
+    without a country are compared with answers of every country.
+    """
+    normal = lambda df: df.select("*", normalize_text(F.col("address")).alias("text"), normalize_text(F.col("country")).alias("region"))
+    misses = (
+        geocode_misses(hotels, gazetteer)
+        .where(F.col("reason") == "no_candidate")
+        .groupBy("address", "country")
+        .agg(F.count_distinct("id").alias("n_hotels"))
+    )
+    misses, known = normal(misses), normal(geocode_lookup_table(gazetteer).where(~F.col("any_country")))
+    near = near_texts(misses, known, max_edits)
+    known = known.select(F.col("address").alias("near_address"), F.col("country").alias("near_country"), "lat", "lng", "text", "region")
+    of_miss = (F.col("text") == F.col("left_text")) & F.col("region").eqNullSafe(F.col("left_region"))
+    of_known = (F.col("text") == F.col("right_text")) & F.col("region").eqNullSafe(F.col("right_region"))
+    found = near.join(misses, of_miss).drop("text", "region").join(known, of_known)
+    return found.select("address", "country", "near_address", "near_country", "n_edits", "lat", "lng", "n_hotels")
+
+
 def coord_drift(hotels: DataFrame, gazetteer: DataFrame, precision: int = 4) -> DataFrame:
     """Distance between each distinct hotel row's valid stored position and its geocoded one."""
     distinct_rows = hotels.select("id", "name", "country", "city", "address", "latitude", "longitude").distinct()
