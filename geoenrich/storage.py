@@ -2,8 +2,8 @@
 
 Intermediate data goes under the session's ``spark.checkpoint.dir``, the shared
 folder a cluster names for lineage cuts; a job never falls back to a folder on
-one machine. Outputs are replaced with Spark's own overwrite, so a job removes
-nothing it did not create.
+one machine. Outputs are replaced in one last step or with Spark's own overwrite, so a
+job removes nothing else that it did not create.
 """
 
 from __future__ import annotations
@@ -49,20 +49,70 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: The data file of an output that is replaced as a whole.
+RESULT_FILE = "result.parquet"
+
+
+class ForeignFilesError(RuntimeError):
+    """Raised when an output folder holds data files that :func:`publish_single_file` did not write."""
+
+
 def write_sorted_single_file(df: DataFrame, path: str, sort_cols) -> DataFrame:
-    """Sort ``df`` across the cluster and replace ``path`` with one Parquet data file.
+    """Sort ``df`` across the cluster and replace the one Parquet data file of ``path``.
 
     The global sort runs on all executors and is checkpointed with its range
     partitioning, so the single writing task only streams already sorted
-    partitions in order. Readers see the old output, no output, or the complete new
-    file: the one data file is moved into place in a single commit, and files of an
-    earlier stopped run are removed by the overwrite.
+    partitions in order. See :func:`publish_single_file` for what readers see.
     """
     ordered = cut_lineage(df.orderBy(*sort_cols))
-    ordered.coalesce(1).write.mode("overwrite").parquet(path)
+    publish_single_file(ordered, path)
     return df.sparkSession.read.parquet(path)
 
 
+def publish_single_file(df: DataFrame, path: str) -> None:
+    """Replace the result in the folder ``path`` by ``df`` as one Parquet file, in one last step.
+
+    The file is written in a hidden folder beside ``path`` and then takes the place of
+    the earlier one. A run stopped at any moment leaves the earlier result or the new
+    one, whole, and nothing else in ``path``.
+
+    Data files of other writers in ``path`` would be read together with the result, so they
+    raise an error before anything is written.
+    """
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path.rstrip("/"), RESULT_FILE)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = target.getParent()
+    if fs.exists(folder):
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        foreign = [name for name in names if name != RESULT_FILE and name[0] not in "._"]
+        if foreign:
+            raise ForeignFilesError(f"{path} holds files of another writer, such as {foreign[0]}; name another folder")
+    aside = hadoop.Path(folder.getParent(), f"_{folder.getName()}-{uuid.uuid4().hex}")
+    try:
+        df.coalesce(1).write.parquet(aside.toString())
+        written = fs.globStatus(hadoop.Path(aside, "part-*"))[0].getPath()
+        fs.mkdirs(folder)
+        _replace_file(spark, fs, written, target)
+    finally:
+        fs.delete(aside, True)
+
+
+def _replace_file(spark: SparkSession, fs, source, target) -> None:
+    """Put the file ``source`` in the place of ``target``, which readers find whole before and after."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if fs.hasPathCapability(target, "fs.capability.outputstream.abortable"):
+        # Object stores: a rename would delete first, while an upload appears once it is complete.
+        hadoop.FileUtil.copy(fs, source, fs, target, False, True, conf)
+        return
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(source, target, options)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols, *, rebalance: bool = True) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for; keep all others.
 
