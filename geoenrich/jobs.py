@@ -24,6 +24,7 @@ from geoenrich.operators import (
     quality,
     sketches,
     spatial,
+    spells,
     timeseries,
 )
 from geoenrich.plans import hotel_weather
@@ -101,6 +102,11 @@ def geocode_pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.geocode_pending_requests(tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir))
 
 
+def geocode_refresh_requests(spark: SparkSession, data_dir: str, max_age_days: int = 30) -> DataFrame:
+    calls = tables.read_table(spark, data_dir, "geocode_calls")
+    return geocoding.geocode_refresh_requests(tables.hotels(spark, data_dir), calls, max_age_days)
+
+
 def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.geocode_misses(tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir))
 
@@ -163,6 +169,12 @@ def hotel_weather_daily_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_weather.hotel_weather_daily_by_id(prepared_hotels(spark, data_dir), readings(spark, data_dir))
 
 
+def hotel_weather_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather around each hotel where it stood on that day."""
+    history = changes.hotels_history(tables.hotels(spark, data_dir), tables.hotel_changes(spark, data_dir))
+    return hotel_weather.hotel_weather_as_of(history, tables.gazetteer(spark, data_dir), readings(spark, data_dir))
+
+
 def hotel_weather_daily_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_weather.hotel_weather_daily_normalized(prepared_hotels(spark, data_dir), readings(spark, data_dir))
 
@@ -196,6 +208,10 @@ def weather_cell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.weather_cell_daily(readings(spark, data_dir))
 
 
+def weather_cell_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregates.weather_cell_daily_rollup(readings(spark, data_dir))
+
+
 def hotel_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.hotel_weather_monthly(prepared_hotels(spark, data_dir), readings(spark, data_dir))
 
@@ -252,6 +268,10 @@ def warm_streaks(spark: SparkSession, data_dir: str, threshold_c: float = 25.0)
     return timeseries.warm_streaks(prepared_hotels(spark, data_dir), readings(spark, data_dir), threshold_c)
 
 
+def regional_warm_spells(spark: SparkSession, data_dir: str, threshold_c: float = 25.0) -> DataFrame:
+    return spells.regional_warm_spells(prepared_hotels(spark, data_dir), readings(spark, data_dir), threshold_c)
+
+
 # Sketches and samples.
 
 
@@ -307,6 +327,10 @@ def hotels_current(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _write_table(current, _out(spark, "hotels_current", out_dir))
 
 
+def hotels_latest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.hotels_latest_capture(tables.read_table(spark, data_dir, "hotel_captures"))
+
+
 def hotels_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return every hotel version with its validity interval."""
     history = changes.hotels_history(tables.hotels(spark, data_dir), tables.hotel_changes(spark, data_dir))

@@ -91,6 +91,20 @@ def weather_cell_daily(readings: DataFrame) -> DataFrame:
     return cell_sums(readings, DATE_PARTS).select("geohash", *DATE_PARTS, "n_readings", *means_from_sums())
 
 
+def weather_cell_daily_rollup(readings: DataFrame) -> DataFrame:
+    """Daily counts and means of the cells of precision 1 to 3, for map tiles.
+
+    Readings are summed per cell of precision 4 once; coarser cells add up those sums, so
+    every reading weighs the same at each precision.
+    """
+    sums = cell_sums(readings, DATE_PARTS)
+    totals = ["n_readings", *[f"sum_{src}" for src, _ in _MEASURES]]
+    tiles = sums.withColumn("precision", F.explode(F.array(*[F.lit(p) for p in (1, 2, 3)])))
+    coarse = F.substring(F.col("geohash"), F.lit(1), F.col("precision")).alias("geohash")
+    added = tiles.groupBy(coarse, "precision", *DATE_PARTS).agg(*[F.sum(c).alias(c) for c in totals])
+    return added.select("geohash", "precision", *DATE_PARTS, "n_readings", *means_from_sums())
+
+
 def hotel_weather_monthly(prepared: DataFrame, readings: DataFrame) -> DataFrame:
     """Monthly means and reading days per hotel name and cell; year and month come from the date.
 
@@ -288,6 +302,13 @@ def missing_days(prepared: DataFrame, readings: DataFrame) -> DataFrame:
 
 _BASE = f"WITH p AS ({PREPARED_HOTELS_SQL}), r AS ({VALID_READINGS_SQL})"
 
+WEATHER_CELL_DAILY_ROLLUP_SQL = f"""
+SELECT left(geohash, p) AS geohash, CAST(p AS INTEGER) AS precision, year, month, day, count(*) AS n_readings,
+       avg(avg_tmpr_f) AS avg_tmpr_f, avg(avg_tmpr_c) AS avg_tmpr_c, avg(lng) AS avg_lng, avg(lat) AS avg_lat
+FROM ({VALID_READINGS_SQL}), (VALUES (1), (2), (3)) AS tiles(p)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 WEATHER_CELL_DAILY_SQL = f"""
 WITH r AS ({VALID_READINGS_SQL})
 SELECT geohash, year, month, day, count(*) AS n_readings, avg(avg_tmpr_f) AS avg_tmpr_f,

@@ -47,6 +47,17 @@ def hotels_current(hotels: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.unionByName(upserted)
 
 
+def hotels_latest_capture(captures: DataFrame) -> DataFrame:
+    """The current hotel list from captured rows: the newest capture of each id, as it was given.
+
+    Ties in time go to the larger ``capture_id``, so the order of delivery never matters.
+    ``n_older`` counts the id's other captures; copies with one ``capture_id`` count once.
+    """
+    newest = F.max(F.struct("captured_at", "capture_id", *_FIELDS)).alias("newest")
+    per_id = captures.dropDuplicates(["capture_id"]).groupBy("id").agg(newest, (F.count(F.lit(1)) - 1).alias("n_older"))
+    return per_id.select("id", *[f"newest.{c}" for c in _FIELDS], "newest.captured_at", "n_older")
+
+
 def hotels_history(hotels: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every hotel with its validity interval.
 
@@ -155,6 +166,14 @@ UNION ALL
 SELECT hotel_id AS id, name, country, city, address, latitude, longitude FROM last WHERE op <> 'D'
 """
 
+HOTELS_LATEST_CAPTURE_SQL = """
+WITH captures AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY capture_id) AS copy FROM hotel_captures) WHERE copy = 1)
+SELECT id, name, country, city, address, latitude, longitude, captured_at, n - 1 AS n_older
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n, row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, capture_id DESC) AS pick FROM captures
+) WHERE pick = 1
+"""
+
 HOTELS_HISTORY_SQL = f"""
 WITH ch AS ({_CHANGES_SQL}),
 ordered AS (

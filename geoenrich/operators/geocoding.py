@@ -102,12 +102,13 @@ def correct_coords(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def prepare_hotels(hotels: DataFrame, gazetteer: DataFrame, precision: int = 4, *, drop_missing: bool = True) -> DataFrame:
+def prepare_hotels(hotels: DataFrame, gazetteer: DataFrame, precision: int = 4, *, drop_missing: bool = True, keep=()) -> DataFrame:
     """The hotel side of the daily job: clean, geocode, replace the position, assign a cell.
 
     With ``drop_missing`` (the project's rule) rows with NULL or ``NA`` coordinates are
     dropped before geocoding; without it every row whose address resolves is kept and
-    repaired. Rows without a candidate are dropped. Repeated rows stay repeated.
+    repaired. Rows without a candidate are dropped. Repeated rows stay repeated. Columns
+    named in ``keep`` are carried along.
     """
     cleaned = drop_na_coords(hotels) if drop_missing else hotels
     resolved = attach_geocode(cleaned, geocode_lookup_table(gazetteer), "inner")
@@ -120,21 +121,40 @@ def prepare_hotels(hotels: DataFrame, gazetteer: DataFrame, precision: int = 4,
         coord_text(F.col("geo_lat")).alias("latitude"),
         coord_text(F.col("geo_lng")).alias("longitude"),
         geohash(F.col("geo_lat"), F.col("geo_lng"), precision).alias("geohash"),
+        *keep,
     )
 
 
+def geocode_requests(hotels: DataFrame) -> DataFrame:
+    """Distinct requests of cleaned hotels, with the number of hotels that send each."""
+    sent = drop_na_coords(hotels).where(F.col("address").isNotNull())
+    return sent.groupBy("address", "country").agg(F.count_distinct("id").alias("n_hotels"))
+
+
+def geocode_refresh_requests(hotels: DataFrame, calls: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Requests to send now: those never answered, and those whose newest answer is too old.
+
+    ``calls`` is the log of the geocoding service. Age counts back from its latest call, so a
+    rerun over the same log lists the same requests. ``reason`` is ``new``, ``failed`` or ``stale``.
+    """
+    history = calls.groupBy("address", "country").agg(F.max(F.when(F.col("status") == "ok", F.col("called_at"))).alias("last_answer_at"))
+    history = history.select(F.col("address").alias("_address"), F.col("country").alias("_country"), "last_answer_at", F.lit(True).alias("called"))
+    now = calls.agg(F.max("called_at")).scalar()
+    requests = geocode_requests(hotels)
+    same = (F.col("address") == F.col("_address")) & F.col("country").eqNullSafe(F.col("_country"))
+    stale = F.col("last_answer_at") < now - F.make_dt_interval(F.lit(max_age_days))
+    reason = F.when(F.col("called").isNull(), "new").when(F.col("last_answer_at").isNull(), "failed").when(stale, "stale")
+    found = requests.join(history, same, "left").withColumn("reason", reason)
+    return found.where(F.col("reason").isNotNull()).select("address", "country", "reason", "last_answer_at", "n_hotels")
+
+
 def geocode_pending_requests(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Distinct requests of cleaned hotels that no gazetteer row answers, with their hotel counts.
 
     Any gazetteer row answers, with or without a position. Requests without a
     country are answered by their address in any country.
     """
-    requests = (
-        drop_na_coords(hotels)
-        .where(F.col("address").isNotNull())
-        .groupBy("address", "country")
-        .agg(F.count_distinct("id").alias("n_hotels"))
-    )
+    requests = geocode_requests(hotels)
     asked = gazetteer.select(F.col("address").alias("_a"), F.col("country").alias("_c")).distinct()
     answered_addresses = asked.select("_a").distinct()
     with_country = requests.where(F.col("country").isNotNull()).join(
@@ -316,6 +336,23 @@ WHERE address IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY address, country
 """
 
+GEOCODE_REFRESH_REQUESTS_SQL = """
+WITH requests AS (
+  SELECT address, country, count(DISTINCT id) AS n_hotels FROM hotels
+  WHERE address IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 'NA' AND longitude <> 'NA'
+  GROUP BY address, country
+),
+matched AS (
+  SELECT r.address, r.country, r.n_hotels, count(c.call_id) AS n_calls, max(c.called_at) FILTER (WHERE c.status = 'ok') AS last_answer_at
+  FROM requests r LEFT JOIN geocode_calls c ON r.address = c.address AND r.country IS NOT DISTINCT FROM c.country
+  GROUP BY r.address, r.country, r.n_hotels
+)
+SELECT address, country, CASE WHEN n_calls = 0 THEN 'new' WHEN last_answer_at IS NULL THEN 'failed' ELSE 'stale' END AS reason,
+       last_answer_at, n_hotels
+FROM matched
+WHERE last_answer_at IS NULL OR last_answer_at < (SELECT max(called_at) FROM geocode_calls) - INTERVAL 720 HOUR
+"""
+
 GEOCODE_MISSES_SQL = f"""
 WITH d AS (SELECT DISTINCT id, name, country, city, address, latitude, longitude FROM hotels),
 g AS (

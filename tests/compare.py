@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("hotels", "weather", "gazetteer", "hotel_changes")
+TABLES = ("hotels", "weather", "gazetteer", "hotel_changes", "hotel_captures", "geocode_calls")
 REL_TOL = 1e-9
 ABS_TOL = 1e-9
 
