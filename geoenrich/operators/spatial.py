@@ -9,6 +9,7 @@ from geoenrich.functions.coords import parse_coord, parse_coord_sql
 from geoenrich.functions.geohash import DEFAULT_PRECISION, geohash, valid_position
 from geoenrich.functions.geohash import geohash_sql
 from geoenrich.operators.geocoding import PREPARED_HOTELS_SQL
+from geoenrich.operators.split_join import join_in_parts
 from geoenrich.schemas import WEATHER_COLUMNS
 
 
@@ -84,17 +85,17 @@ def invalid_positions(weather: DataFrame) -> DataFrame:
 _JOIN_READING_COLUMNS = ("geohash", "lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "year", "month", "day")
 
 
+def _pair_by_cell(readings: DataFrame, hotels: DataFrame, how: str) -> DataFrame:
+    located = hotels.where(F.col("geohash").isNotNull()).select("geohash", "id", "name")
+    return join_in_parts(readings.select(*_JOIN_READING_COLUMNS), located, ["geohash"], how)
+
+
 def geohash_left_join(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Every reading paired with every hotel row of its cell, plus readings with no hotel.
 
     Repeated rows on either side multiply, as in any equi-join; NULL cells never match.
     """
-    right = hotels.where(F.col("geohash").isNotNull()).select(
-        F.col("geohash").alias("_h_cell"), "id", "name"
-    )
-    return readings.select(*_JOIN_READING_COLUMNS).join(
-        right, F.col("geohash") == F.col("_h_cell"), "left"
-    ).drop("_h_cell")
+    return _pair_by_cell(readings, hotels, "left")
 
 
 def geohash_matched_join(readings: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -103,10 +104,7 @@ def geohash_matched_join(readings: DataFrame, hotels: DataFrame) -> DataFrame:
     This is the join the daily job is defined by. The job itself never builds it:
     it averages readings per cell first (see ``plans.hotel_weather``).
     """
-    right = hotels.where(F.col("geohash").isNotNull()).select(F.col("geohash").alias("_h_cell"), "id", "name")
-    return readings.select(*_JOIN_READING_COLUMNS).join(
-        right, F.col("geohash") == F.col("_h_cell"), "inner"
-    ).drop("_h_cell")
+    return _pair_by_cell(readings, hotels, "inner")
 
 
 # Reference SQL over a table named weather.
