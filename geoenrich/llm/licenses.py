@@ -131,10 +131,11 @@ def _spans(automaton: SuffixAutomaton, sizes: list[int], words: list[bytes]) ->
 
 
 def _phrase_starts(joined: bytes, phrase: bytes) -> list[int]:
-    starts, at = [], joined.find(phrase)
+    starts, words, counted, at = [], 0, 0, joined.find(phrase)
     while at >= 0:
-        starts.append(joined.count(b" ", 0, at))
-        at = joined.find(phrase, at + 1)
+        words += joined.count(b" ", counted, at)
+        starts.append(words)
+        counted, at = at, joined.find(phrase, at + 1)
     return starts
 
 

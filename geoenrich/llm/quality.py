@@ -84,14 +84,14 @@ class QualityModel:
         return np.clip(np.concatenate(out), 0, 1) if out else np.zeros(0)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel | None:
     """Fit on a bounded sample of labelled documents (``FIT_EACH`` of either label).
 
-    Raises ``ValueError`` if no labelled text is there.
+    Without any labelled text there is no model. Repeated rows are one example.
     """
     sample = labelled_sample(docs, labels, label, FIT_EACH, FIT_CHARACTERS)
     if sample.empty:
-        raise ValueError("no labelled texts to learn from")
+        return None
     counts = np.concatenate([term_counts(sample["text"].tolist()[k : k + 1000]) for k in range(0, len(sample), 1000)])
     shares = _shares(counts)
     weights = np.log((1 + len(shares)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
@@ -106,8 +106,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Q
     return model
 
 
-def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Column:
-    """Score of each text from 0 to 1, higher for better quality; null counts as empty."""
+def quality_score(spark: SparkSession, text: Column, model: QualityModel | None) -> Column:
+    """Score of each text from 0 to 1, higher for better quality; null counts as empty.
+
+    Without a model nothing is known to be poor, and all scores are 1.
+    """
+    if model is None:
+        return F.lit(1.0)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -79,15 +79,16 @@ def first_of_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits:
     columns decides between rows of one ``doc_id``.
     """
     row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long"))).withColumn("_row", row)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "_id", "_row")
-    found = cut_lineage(keyed.select(order.alias("at"), fingerprints(F.col("text"), shingle_words).alias("fp")))
+    # Rows travel as one column, so that none of theirs can clash with the names used here.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0).cast("long")).alias("_id"), row.alias("_row"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "_id", "_row")
+    found = cut_lineage(keyed.select(order.alias("at"), fingerprints(F.col("row.text"), shingle_words).alias("fp")))
     classes = found.groupBy("fp").agg(F.min("at").alias("at"))
     groups = connected_components(linked_fingerprints(classes.select("fp"), max_bits))
     rooted = classes.join(groups, F.col("fp") == F.col("node"), "left").select("at", F.coalesce("component", "fp").alias("root"))
     first = rooted.groupBy("root").agg(F.min("at").alias("at")).select("at._id", "at._row")
     # Rows alike in every column have one key, so they are reduced to one before the join.
-    return keyed.dropDuplicates(["_id", "_row"]).join(first, ["_id", "_row"], "left_semi").select(*docs.columns)
+    return keyed.dropDuplicates(["_id", "_row"]).join(first, ["_id", "_row"], "left_semi").select("row.*")
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:

@@ -36,6 +36,8 @@ BLOCK_BITS = 19
 #: settles repeats among them.
 HELD = 3_000_000
 
+CUT_COLUMNS = ("kept_text", "n_words", "n_removed")
+
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -46,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, sketch_bit
     Earlier means in a document of smaller ``doc_id``, or earlier in the same one.
     ``docs`` needs ``doc_id`` and ``text``; all its columns are returned, ``text``
     unchanged, with ``kept_text`` (the kept words joined by single spaces), ``n_words``
-    and ``n_removed``. Null texts have no words. Documents shorter than a window keep
+    and ``n_removed``, which replace columns of these names. Null texts have no words. Documents shorter than a window keep
     all words. Repeated rows of one document are the same place, so none counts as
     earlier. Documents without ``doc_id`` have no order and are left whole.
     """
@@ -61,12 +63,12 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, sketch_bit
         .where(F.col("settled") | ~F.col("first"))
         .groupBy("doc_id", "version")
         .agg(F.collect_list(F.shiftleft("start", 32).bitwiseOR(F.col("run"))).alias("runs"))
-        .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "runs")
     )
-    taken = [*docs.columns, "_cut"]
-    joined = docs.join(covered, (F.col("doc_id") == F.col("_id")) & (F.hash("text") == F.col("_version")), "left")
-    cut = joined.withColumn("_cut", _cutter(window_words)(F.col("text").cast("binary"), "runs"))
-    return cut.select(*taken).select(*docs.columns, "_cut.*")
+    # Rows travel as one column, so that none of theirs can clash with the names used here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.hash("text").alias("version"))
+    joined = rows.join(covered, ["doc_id", "version"], "left")
+    cut = joined.select("row", _cutter(window_words)(F.col("row.text").cast("binary"), "runs").alias("cut"))
+    return cut.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in CUT_COLUMNS], "cut.*")
 
 
 def _anchors(hashes: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ highest.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ WORD_ROWS, TRIGRAM_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 14, 12, 8
 #: Rounds of picking windows, and in each the passes over them and the fewest steps.
 ROUNDS, PASSES, LEAST_STEPS, BATCH = 3, 3, 60, 256
 BLOCK_WINDOWS = 8_192
+#: Text that is read into windows at once, and windows in a part of a longer text.
+GROUP_BYTES, PART_WINDOWS = 500_000, 4_096
 
 #: Letters, digits and bytes over 0x7F stay, A-Z in lower case; all else parts words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 0x80 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -78,13 +81,44 @@ def read_windows(texts) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
         owners.append(owner)
     joined = np.frombuffer(b" " + b" ".join(forms) + b"  ", np.uint8).astype(np.int64)
     sizes = np.fromiter(map(len, forms), np.int64, len(forms)) + 1
-    codes = (joined[:-2] * 65_599 + joined[1:-1]) * 65_599 + joined[2:]
+    # A trigram never reaches into the next word, whose place in this list says nothing.
+    third = np.where(joined[1:-1] == ord(" "), ord(" "), joined[2:])
+    codes = (joined[:-2] * 65_599 + joined[1:-1]) * 65_599 + third
     ends = np.cumsum(sizes)
     rows = (pd.util.hash_array(np.array(forms, dtype=object), categorize=False) % np.uint64(WORD_ROWS)).astype(np.int64)
     words = Vocabulary(rows, ((codes >> 3) ^ codes)[: ends[-1]] % TRIGRAM_ROWS, ends)
     return words, np.concatenate(windows) if windows else np.zeros((0, WINDOW), np.int64), np.concatenate(owners) if owners else np.zeros(0, np.int64)
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A long text in parts that together have exactly its windows.
+
+    Each part but the first starts with the words that its first window shares with the last one before.
+    """
+    shared, rest = WINDOW - STEP, text.translate(_PLAIN)
+    most, held = PART_WINDOWS * STEP + shared, []
+    while rest:
+        words = rest.split(None, most - len(held))
+        rest = words.pop() if len(words) > most - len(held) else b""
+        yield b" ".join(held + words)
+        held = words[-shared:]
+
+
+def _groups(texts) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Texts, or parts of long ones, in groups of about ``GROUP_BYTES``, with the number of each one's text."""
+    group, numbers, size = [], [], 0
+    for number, text in enumerate(texts):
+        for part in _parts(text) if len(text or b"") > GROUP_BYTES else [text]:
+            group.append(part)
+            numbers.append(number)
+            size += len(part or b"")
+            if size > GROUP_BYTES:
+                yield group, np.array(numbers)
+                group, numbers, size = [], [], 0
+    if group:
+        yield group, np.array(numbers)
+
+
 class ToxicityModel:
     """Parameters of the network; about 2 MB."""
 
@@ -150,13 +184,10 @@ class ToxicityModel:
 
     def scores(self, texts) -> np.ndarray:
         """Highest window probability of each text (bytes or None); 0 without words."""
-        out, first, size = np.zeros(len(texts)), 0, 0
-        for k, text in enumerate(texts):
-            size += len(text or b"")
-            if size > 2_000_000 or k == len(texts) - 1:
-                words, windows, owners = read_windows(texts[first : k + 1])
-                np.maximum.at(out, owners + first, self.window_scores(words, windows) * (windows[:, 0] > 0))
-                first, size = k + 1, 0
+        out = np.zeros(len(texts))
+        for parts, numbers in _groups(texts):
+            words, windows, owners = read_windows(parts)
+            np.maximum.at(out, numbers[owners], self.window_scores(words, windows) * (windows[:, 0] > 0))
         return out
 
     def gradients(self, words: Vocabulary, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> dict:
@@ -240,19 +271,24 @@ def fit_texts(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> ToxicityM
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel | None:
     """Fit on a bounded sample of labelled documents (``FIT_EACH`` of either label).
 
-    Raises ``ValueError`` if no labelled text is there.
+    Without any labelled text there is no model. Repeated rows are one example.
     """
     sample = labelled_sample(docs, labels, label, FIT_EACH, FIT_CHARACTERS)
     if sample.empty:
-        raise ValueError("no labelled texts to learn from")
+        return None
     return fit_texts(sample["text"].tolist(), sample["label"].to_numpy(np.int64))
 
 
-def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
-    """Score of each text from 0 to 1, higher if toxic; null counts as empty."""
+def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel | None) -> Column:
+    """Score of each text from 0 to 1, higher if toxic; null counts as empty.
+
+    Without a model nothing is known to be toxic, and all scores are 0.
+    """
+    if model is None:
+        return F.lit(0.0)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

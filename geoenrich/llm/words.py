@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 
-BLOCK_WORDS = 400_000
+BLOCK_WORDS = 50_000
 
 
 def word_blocks(texts, block_words: int = BLOCK_WORDS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

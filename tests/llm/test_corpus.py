@@ -21,6 +21,7 @@ from geoenrich.llm.order_minhash import compare_with_next, likeness, with_signat
 from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import fingerprint_of, near_duplicates
 from geoenrich.llm.substring import remove_repeated_passages
+from geoenrich.llm import toxicity
 from geoenrich.llm.toxicity import ToxicityModel, fit_toxicity, read_windows, toxicity_score
 
 PASSAGE = " ".join(f"shared{k}" for k in range(30))
@@ -49,7 +50,7 @@ def test_repeated_passages_match_brute_force(docs):
             if first.setdefault(tuple(words[k : k + 20]), (doc_id, k)) != (doc_id, k):
                 gone[k : k + 20] = True
         want[doc_id] = (len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone) if not g).decode())
-    found = remove_repeated_passages(docs.drop("n_words"), sketch_bits=12).collect()
+    found = remove_repeated_passages(docs.withColumn("runs", F.lit("clash")), sketch_bits=12).collect()
     assert len(found) == docs.count()
     for row in found:
         if row.doc_id is not None:
@@ -226,6 +227,31 @@ def test_classifiers_learn_made_up_labels(spark):
     assert not any(r.toxic for r in found if r.doc_id >= 998)
 
 
+def test_long_texts_score_alike_in_parts(monkeypatch):
+    model = ToxicityModel(3)
+    texts = [b" ".join(b"w%d" % (k * k % 97) for k in range(n)) for n in (0, 3, 24, 40, 41, 56, 57, 200, 999)] + [None, b" " * 500]
+    whole = model.scores(texts)
+    monkeypatch.setattr(toxicity, "GROUP_BYTES", 50)
+    monkeypatch.setattr(toxicity, "PART_WINDOWS", 2)
+    assert model.scores(texts) == pytest.approx(whole, abs=1e-6)
+
+
+def test_scores_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string")
+    marks = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    for fit, score, value in ((fit_toxicity, toxicity_score, 0), (fit_quality, quality_score, 1)):
+        for some in (docs, docs.limit(0)):
+            assert [r[0] for r in some.select(score(spark, F.col("text"), fit(some, marks))).collect()] == [value] * some.count()
+
+
+def test_many_phrases_in_one_text(spark):
+    docs = spark.createDataFrame([("cc by " * 50_000 + "All rights reserved",), (None,)], "text string")
+    found = [r[0] for r in docs.select(licenses.scan(F.col("text"))).collect()]
+    places = {label: [p.first_word for p in found[0].phrases if p.label == label] for label in ("cc-by", "reserved")}
+    assert places == {"cc-by": list(range(0, 100_000, 2)), "reserved": [100_000]}
+    assert (found[1].n_words, found[1].phrases, found[1].spans) == (0, [], [])
+
+
 def test_network_gradients_match_differences():
     model = ToxicityModel(1)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
