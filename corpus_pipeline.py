@@ -21,13 +21,19 @@ from geoenrich.storage import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the toxicity model, learned from all labels, scores under 0.5."""
+    """Keep documents that the toxicity model, learned from all labels, scores under 0.5.
+
+    Null and empty texts are not toxic, and without any labels all documents stay.
+    """
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(spark, F.col("text"), model) < 0.5)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality model, learned from all labels, scores 0.5 or more."""
+    """Keep documents that the quality model, learned from all labels, scores 0.5 or more.
+
+    Null texts are judged as empty ones, and without any labels all documents stay.
+    """
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(spark, F.col("text"), model) >= 0.5)
 
@@ -38,20 +44,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words that stand earlier; texts without any keep their white space."""
-    found = remove_repeated_passages(docs, window_words=20)
+    """Cut passages of 20 words that stand earlier; texts without any keep their white space.
+
+    Rows without an id or text stay as they are. ``n_chars`` follows the text.
+    """
+    # Rows travel as one column, so that theirs can't clash with those that the operator adds.
+    found = remove_repeated_passages(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), window_words=20)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    cut = found.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    new = {"text": text, "n_chars": F.char_length(text)}
+    return found.select(*[new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut texts into token pieces and give each its place in a training sequence."""
+    """Cut texts into token pieces and give each its place in a training sequence, with its token ids.
+
+    ``ids`` are little-endian unsigned 32-bit integers. Null texts count as empty and have
+    an end token alone.
+    """
     added = added_tokens(tokenizer_file("byte_bpe_50k.json"))
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added, SEQUENCE_TOKENS)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -64,7 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the places of the packed pieces."""
+    """Apply all stages to ``documents`` and return the packed pieces: their places and token ids."""
     folder = new_work_dir(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
