@@ -1,8 +1,8 @@
 """Near-duplicate vectors: spherical k-means cells, with exact blocked cosines inside them.
 
 Equal vectors are one class from the start, so copies are counted and never compared.
-A class lives in the cell of its nearest centroid and visits every cell whose centroid
-is nearly as near, which is where neighbours across a border are met. A cell with many
+A class lives in the cell of its nearest centroid and visits the cells that vectors linked
+to it can live in, which is where neighbours across a border are met. A cell with many
 classes is cut into blocks and every pair of blocks is a task of its own. Such a task
 returns counts and a spanning forest of its links, never the pairs.
 """
@@ -18,12 +18,10 @@ from geoenrich.operators.components import connected_components
 from geoenrich.storage import cut_lineage
 
 #: Classes that k-means is fitted on at most, classes aimed at in a cell, and most cells.
+#: Beyond them cells grow and are cut into more blocks, so that no link is lost.
 FIT_ROWS = 20_000
 CELL_ROWS = 1_000
 MOST_CELLS = 4_096
-#: A class visits cells whose centroid has a cosine at most this much below the nearest.
-#: Recall against all pairs is 1.0 on vectors without any cluster structure.
-MARGIN = 0.3
 BLOCK_ROWS = 1_024
 
 
@@ -67,7 +65,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
         rows.where(F.col("value").isNotNull()).groupBy(*same).agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
     )
     part = ["label", "size", "cell"]
-    placed = cut_lineage(_in_cells(classes))
+    placed = cut_lineage(_in_cells(classes, least_cosine))
     blocks = placed.groupBy(*part).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     block = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
     dealt = (
@@ -97,34 +95,43 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
     )
 
 
-def _in_cells(classes: DataFrame) -> DataFrame:
-    """A row for each class and cell that it lives in or visits."""
-    sizes = {r.size: r.n for r in classes.groupBy(F.size("value").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    sample = classes.orderBy(F.xxhash64("class_id")).limit(FIT_ROWS).select("value").toPandas()["value"]
-    centroids = {}
-    for size, n in sizes.items():
-        fitted = [v for v in sample if len(v) == size]
-        if fitted:
-            centroids[size] = spherical_kmeans(_unit(np.array(fitted)), min(len(fitted), MOST_CELLS, -(-n // CELL_ROWS)))
+def _in_cells(classes: DataFrame, least_cosine: float) -> DataFrame:
+    """A row for each class and cell that it lives in or visits. Every label has cells of its own.
+
+    Let y live in the cell of centroid h and x in that of c. Linked, they are at most
+    ``far = sqrt(2 - 2 * least_cosine)`` apart, and x is nearer to c, so ``y.(h - c)`` is at
+    most ``far * |h - c|``. Visiting all cells within that bound finds every link. In many
+    dimensions the way from y to x hardly ever points along h - c, and three standard
+    deviations of its share, ``3 / sqrt(dimensions)``, are enough.
+    """
+    part = ["label", F.size("value").alias("size")]
+    large = classes.groupBy(*part).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CELL_ROWS).orderBy(F.desc("n")).limit(MOST_CELLS).collect()
+    sample = classes.orderBy(F.xxhash64("class_id")).limit(FIT_ROWS).select("label", "value").toPandas()
+    sizes, left, centroids = sample["value"].map(len), MOST_CELLS, {}
+    for label, size, n in large:
+        fitted = sample["value"][(sample["label"] == label) & (sizes == size)].tolist()
+        if min(len(fitted), left) > 1:
+            found = spherical_kmeans(_unit(np.array(fitted)), min(len(fitted), left, -(-n // CELL_ROWS)))
+            apart = np.linalg.norm(found[:, None] - found[None], axis=2) if len(found) < 512 else np.sqrt(np.maximum(0, 2 - 2 * found @ found.T))
+            centroids[label, size] = found, apart * np.sqrt(2 - 2 * least_cosine) * min(1, 3 / np.sqrt(size)) + 1e-9
+            left -= len(found)
     shared = classes.sparkSession.sparkContext.broadcast(centroids)
 
     @F.pandas_udf("array<int>")
-    def cells(values: pd.Series) -> pd.Series:
-        out = [None] * len(values)
-        lengths = values.map(len).to_numpy()
-        for size in np.unique(lengths):
-            at = np.flatnonzero(lengths == size)
-            if size not in shared.value:
-                for k in at:
-                    out[k] = [0]
-                continue
-            near = _unit(np.array(values.iloc[at].tolist())) @ shared.value[size].T
-            order = np.argsort(-near, axis=1)
-            for k, row, by in zip(at, near, order):
-                out[k] = by[: int((row >= row[by[0]] - MARGIN).sum())]
-        return pd.Series(out, dtype=object)
-
-    spread = classes.withColumn("cells", cells("value"))
+    def cells(labels: pd.Series, values: pd.Series) -> pd.Series:
+        out = pd.Series([[0]] * len(values), dtype=object)
+        for key, at in values.groupby([labels, values.map(len)]).groups.items():
+            if key in shared.value:
+                found, reach = shared.value[key]
+                near = _unit(np.array(values[at].tolist())) @ found.T
+                homes = near.argmax(axis=1)
+                visited = near.max(axis=1, keepdims=True) - near <= reach[homes]
+                visited[np.arange(len(at)), homes] = False
+                for k, home, others in zip(at, homes, visited):
+                    out[k] = [home, *np.flatnonzero(others)]
+        return out
+
+    spread = classes.withColumn("cells", cells("label", "value"))
     return spread.select("*", F.posexplode("cells").alias("place", "cell")).select(
         "label", F.size("value").alias("size"), "cell", "class_id", "copies", (F.col("place") == 0).alias("home"), "value"
     )

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from geoenrich.llm import licenses
+from geoenrich.llm import embeddings, licenses
 from geoenrich.llm.embeddings import near_duplicate_vectors
 from geoenrich.llm.labelled import fold
 from geoenrich.llm.language_model import DEPTH, score_texts
@@ -91,6 +91,26 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k and found[k].kept for k in range(900, 906))
 
 
+@pytest.mark.parametrize("dimensions", [4, 8, 64])
+def test_links_across_cells_and_blocks(spark, dimensions, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 60)
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 40)
+    random = np.random.default_rng(dimensions)
+    base = random.standard_normal((300, dimensions))
+    near = np.concatenate([base, *[base[:150] + 0.3 * random.standard_normal((150, dimensions)) for _ in range(2)]])
+    label = np.arange(len(near)) % 150 % 2
+    found = near_duplicate_vectors(spark.createDataFrame([(k, v.tolist(), int(n)) for k, (v, n) in enumerate(zip(near, label))], "vec_id long, embedding array<double>, label int"))
+    found = {r.vec_id: r for r in found.collect()}
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label)
+    group = np.arange(len(near))
+    while (group != (group := np.where(linked, group, len(near)).min(axis=1))).any():
+        pass
+    counts = np.array([found[k].n_links for k in range(len(near))])
+    assert (counts <= linked.sum(axis=1) - 1).all() and counts.sum() >= 0.99 * (linked.sum() - len(near)) > 100
+    assert np.mean([found[k].component_id == group[k] for k in range(len(near))]) > 0.98
+
+
 def test_likelihoods_use_the_counts_of_training_texts(docs):
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     found = {r.doc_id: r for r in score_texts(unique, F.col("doc_id") % 7 == 2).collect()}
