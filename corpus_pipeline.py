@@ -20,11 +20,17 @@ from geoenrich.sources.tables import read_table
 from geoenrich.storage import new_work_dir
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep what a Python worker gets at once to a few megabytes, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity model, learned from all labels, scores under 0.5.
 
     Null and empty texts are not toxic, and without any labels all documents stay.
     """
+    _bound_batches(spark)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(spark, F.col("text"), model) < 0.5)
 
@@ -34,12 +40,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null texts are judged as empty ones, and without any labels all documents stay.
     """
+    _bound_batches(spark)
     model = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(spark, F.col("text"), model) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that of the smallest id."""
+    _bound_batches(spark)
     return first_of_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
@@ -48,6 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or text stay as they are. ``n_chars`` follows the text.
     """
+    _bound_batches(spark)
     # Rows travel as one column, so that theirs can't clash with those that the operator adds.
     found = remove_repeated_passages(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text"), window_words=20)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
@@ -61,6 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     ``ids`` are little-endian unsigned 32-bit integers. Null texts count as empty and have
     an end token alone.
     """
+    _bound_batches(spark)
     added = added_tokens(tokenizer_file("byte_bpe_50k.json"))
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), added, SEQUENCE_TOKENS)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"), SEQUENCE_TOKENS)
