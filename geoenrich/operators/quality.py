@@ -148,6 +148,8 @@ SELECT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day, count(*) A
 FROM weather GROUP BY ALL
 """
 
+WEATHER_ROWS_SQL = "SELECT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day FROM weather"
+
 WEATHER_DISTINCT_SQL = "SELECT DISTINCT lng, lat, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day FROM weather"
 
 _FINITE_SQL = "({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
