@@ -64,10 +64,11 @@ def test_suggestions_match_all_pairs_of_addresses(spark, data_dir):
 
 
 def test_a_misspelt_address_gets_the_position_of_the_right_one(spark):
+    # The addresses are made up.
     hotels = spark.createDataFrame(
-        [("1", "Inn", "US", "X", "1600  Pensylvania Way", "1", "1"), ("2", "Inn", " us", "X", "1600 Pennsylvania Way", "1", "1")],
+        [("1", "Inn", "US", "X", "12  Pelingham Way", "1", "1"), ("2", "Inn", " us", "X", "12 Pellingham Way", "1", "1")],
         "id string, name string, country string, city string, address string, latitude string, longitude string",
     )
-    gazetteer = spark.createDataFrame([("1600 Pennsylvania Way", "US", 1, 38.9, -77.0)], "address string, country string, match_rank int, lat double, lng double")
+    gazetteer = spark.createDataFrame([("12 Pellingham Way", "US", 1, 38.9, -77.0)], "address string, country string, match_rank int, lat double, lng double")
     found = {r.address: (r.n_edits, r.lat) for r in geocode_miss_suggestions(hotels, gazetteer).collect()}
-    assert found == {"1600  Pensylvania Way": (1, 38.9), "1600 Pennsylvania Way": (0, 38.9)}
+    assert found == {"12  Pelingham Way": (1, 38.9), "12 Pellingham Way": (0, 38.9)}

@@ -20,8 +20,8 @@ from geoenrich.sources.hotels import read_hotels_csv, write_hotels_csv
 
 HOTEL_DDL = "id string, name string, country string, city string, address string, latitude string, longitude string"
 
-# A known address, where it lies, and the precision-4 cell of that position (9y8y).
-ADDRESS = "2000 W Wyatt Earp Blvd"
+# An invented address, a position for it, and the precision-4 cell of that position (9y8y).
+ADDRESS = "77 W Pellingham Blvd"
 LAT, LNG = 37.754154, -100.040754
 
 
