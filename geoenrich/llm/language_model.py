@@ -9,9 +9,10 @@ lists the words and byte runs it has, gets their corpus-wide counts or code leng
 and scores its documents with them. A frequent word is one row per part, however often
 it occurs.
 
-Words and byte runs travel as arrays, one row for each part and bucket. Runs are dealt by the
-two bytes before the predicted one, so all nodes of two or more bytes of context are whole in
-one task. The nodes above them are at most
+Words and byte runs travel as arrays, one row for each part and bucket. They are listed in
+ascending order, so answers come back without them and a part still knows whose they are.
+Runs are dealt by the two bytes before the predicted one, so all nodes of two or more bytes
+of context are whole in one task. The nodes above them are at most
 255 decisions after 256 bytes; their estimates are totalled first and then shared.
 """
 
@@ -19,11 +20,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,52 +34,88 @@ from geoenrich.storage import new_work_dir
 
 #: Bytes of context, and those of them that the shared top of the trees looks at.
 DEPTH, TOP = 5, 1
+#: Bytes of text in a part on average at most, and those whose runs are sorted at once.
+PART_BYTES, BLOCK_BYTES = 10_000_000, 2_000_000
 _END = b"\xff"
-_START = b"\x00" * DEPTH
 _LISTED = "part int, bucket int, words array<binary>, word_counts array<long>, runs array<long>, run_counts array<long>"
-_CODED = "part int, words array<binary>, word_logs array<double>, runs array<long>, run_logs array<float>"
+_CODED = "part int, bucket int, word_counts array<long>, run_logs array<float>"
+#: The number under which buckets report their words, beside the nodes of the trees.
+_WORDS = -1
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def _runs(text: bytes) -> np.ndarray:
-    """Every byte of a text and its end mark, each with its context in the upper bytes."""
-    data = np.frombuffer(_START + text + _END, np.uint8).astype(np.uint64)
-    runs = data[: len(text) + 1].copy()
-    for k in range(1, DEPTH + 1):
+def _blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts and their end marks with its context in the upper bytes, and the number of its text.
+
+    Each block is in ascending order. Long texts are spread over several.
+    """
+    pieces, owners, size = [], [], 0
+    for number, text in enumerate(texts):
+        for at in range(0, len(text) + 1, BLOCK_BYTES):
+            end = at + BLOCK_BYTES
+            pieces.append(text[max(at - DEPTH, 0) : at].rjust(DEPTH, b"\0") + text[at:end] + (_END if end > len(text) else b""))
+            owners.append(number)
+            size += len(pieces[-1])
+            if size >= BLOCK_BYTES or len(pieces) == 1 << 16:
+                yield _sorted_runs(pieces, owners)
+                pieces, owners, size = [], [], 0
+    if pieces:
+        yield _sorted_runs(pieces, owners)
+
+
+def _sorted_runs(pieces: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    data, lengths = np.frombuffer(b"".join(pieces), np.uint8), [len(piece) for piece in pieces]
+    runs = np.zeros(len(data) - DEPTH, np.uint64)
+    for k in range(DEPTH + 1):
         runs <<= np.uint64(8)
         runs |= data[k : k + len(runs)]
-    return runs
+    # A run takes 48 bits. The number of its piece fills the others, so that one plain sort keeps both together.
+    runs <<= np.uint64(16)
+    runs |= np.repeat(np.arange(len(pieces), dtype=np.uint16), lengths)[: len(runs)]
+    whole = np.ones(len(runs), bool)
+    whole[(np.cumsum(lengths)[:-1, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+    runs = np.sort(runs[whole])
+    return runs >> np.uint64(16), np.array(owners)[runs & np.uint64(0xFFFF)]
+
+
+def _firsts(runs: np.ndarray) -> np.ndarray:
+    """Where each distinct value of an ascending array begins."""
+    return np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+
+
+def _run_buckets(runs: np.ndarray, buckets: int) -> np.ndarray:
+    recent = (runs >> np.uint64(8)) & np.uint64(0xFFFF)
+    return (recent * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
+
+
+def _word_buckets(words: list[bytes], buckets: int) -> np.ndarray:
+    return np.fromiter((crc32(word) % buckets for word in words), np.int64, len(words))
+
+
+def _lowered(docs: pa.Table) -> list[bytes]:
+    return [text.lower() if text else b"" for text in docs.column("text").to_pylist()]
 
 
 def _list_part(docs: pa.Table, buckets: int) -> pa.Table:
     """Words (b"" ends a text) and byte runs of one part with their counts in training texts."""
-    part, texts = docs.column("part")[0].as_py(), [t.lower() if t else b"" for t in docs.column("text").to_pylist()]
-    train = docs.column("train").to_pylist()
-    words = Counter(chain.from_iterable([*t.split(), b""] for t, use in zip(texts, train) if use))
+    part, texts, train = docs.column("part")[0].as_py(), _lowered(docs), docs.column("train").to_numpy()
+    counted = Counter(chain.from_iterable([*t.split(), b""] for t, use in zip(texts, train) if use))
     for text, use in zip(texts, train):
         if not use:
-            words.update(dict.fromkeys([*text.split(), b""], 0))
+            counted.update(dict.fromkeys([*text.split(), b""], 0))
+    words = sorted(counted)
     found = []
-    for use in (True, False):
-        held, size = [], 0
-        for text, used in chain(zip(texts, train), [(None, use)]):
-            if used == use and text is not None:
-                held.append(_runs(text))
-                size += len(text)
-            if held and (text is None or size > 4_000_000):
-                values, counts = np.unique(np.concatenate(held), return_counts=True)
-                found.append((values, counts * use))
-                held, size = [], 0
+    for runs, owners in _blocks(texts):
+        firsts = _firsts(runs)
+        found.append((runs[firsts], np.add.reduceat(train[owners].astype(np.int64), firsts)))
     values, counts = _totals(*map(np.concatenate, zip(*found)))
-    recent = (values >> np.uint64(8)) & np.uint64(0xFFFF)
-    run_bucket = (recent * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
-    word_bucket = np.fromiter((crc32(word) % buckets for word in words), np.int64, len(words))
+    run_bucket, word_bucket = _run_buckets(values, buckets), _word_buckets(words, buckets)
     return pa.table(
         {
             "part": pa.array([part] * buckets, pa.int32()),
             "bucket": pa.array(range(buckets), pa.int32()),
             "words": _dealt(pa.array(words, pa.binary()), word_bucket, buckets),
-            "word_counts": _dealt(pa.array(words.values(), pa.int64()), word_bucket, buckets),
+            "word_counts": _dealt(pa.array([counted[word] for word in words], pa.int64()), word_bucket, buckets),
             "runs": _dealt(pa.array(values.astype(np.int64)), run_bucket, buckets),
             "run_counts": _dealt(pa.array(counts.astype(np.int64)), run_bucket, buckets),
         }
@@ -134,10 +173,19 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
     return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def _word_totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of a bucket's distinct words over all parts, and the number of each listed word among them."""
+    names = rows.column("words").combine_chunks().flatten().dictionary_encode()
+    at = names.indices.to_numpy()
+    return np.bincount(at, _flat(rows, "word_counts"), len(names.dictionary)), at
+
+
 def _list_top(rows: pa.Table) -> pa.Table:
-    """What one bucket adds to the nodes of one byte of context."""
+    """What one bucket adds to the nodes of one byte of context, and its word count and distinct words."""
     runs, counts = _totals(_flat(rows, "runs"), _flat(rows, "run_counts"))
+    words, _ = _word_totals(rows)
     found = [top for *_, top in _decisions(runs, counts)]
+    found.append(([_WORDS], [words.sum()], [float(np.count_nonzero(words))], [0.0]))
     return pa.table(dict(zip(["node", "zeros", "ones", "below"], map(np.concatenate, zip(*found)))))
 
 
@@ -157,11 +205,8 @@ def _top(nodes: pa.Table) -> np.ndarray:
 
 
 def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
-    """For every part, log10 of one more than its words' counts, and the log10 probability of the last byte of its runs."""
-    words, word_counts = (rows.column(name).combine_chunks() for name in ("words", "word_counts"))
-    names = words.flatten().dictionary_encode()
-    at = names.indices.to_numpy()
-    word_logs = np.log10(np.bincount(at, word_counts.flatten().to_numpy(), len(names.dictionary)) + 1)[at]
+    """For every part, the counts of its words and the log10 probability of the last byte of its runs, as listed."""
+    words, at = _word_totals(rows)
     listed = _flat(rows, "runs")
     runs, counts = _totals(listed, _flat(rows, "run_counts"))
     logs = np.zeros(len(runs))
@@ -174,45 +219,57 @@ def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
         one = a + b * one
         logs += np.log10(np.where(bit == 1, one, 1 - one))
     run_logs = logs[np.searchsorted(runs, listed)].astype(np.float32)
-    lists = rows.column("runs").combine_chunks()
     return pa.table(
         {
             "part": rows.column("part"),
-            "words": words,
-            "word_logs": _like(words, pa.array(word_logs)),
-            "runs": lists,
-            "run_logs": _like(lists, pa.array(run_logs)),
+            "bucket": rows.column("bucket"),
+            "word_counts": _like(rows.column("words").combine_chunks(), pa.array(words[at].astype(np.int64))),
+            "run_logs": _like(rows.column("runs").combine_chunks(), pa.array(run_logs)),
         }
     )
 
 
-def _score_part(docs: pa.Table, known: pa.Table) -> pa.Table:
-    logs = dict(zip(known.column("words").combine_chunks().flatten().to_pylist(), _flat(known, "word_logs").tolist()))
-    keys, values = _flat(known, "runs").astype(np.uint64), _flat(known, "run_logs").astype(float)
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
+def _as_listed(answers: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Answers that stand bucket by bucket, in the order of what was asked."""
+    found = np.empty(len(bucket))
+    found[np.argsort(bucket, kind="stable")] = answers
+    return found
+
+
+def _score_part(docs: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
+    texts, known = _lowered(docs), known.sort_by("bucket")
+    words = sorted({b""}.union(*(text.split() for text in texts)))
+    word_logs = np.log10(_as_listed(_flat(known, "word_counts"), _word_buckets(words, buckets)) + 1)
+    logs = dict(zip(words, word_logs.tolist()))
     rows = []
-    for text in docs.column("text").to_pylist():
-        text = text.lower() if text else b""
-        found = [logs[w] for w in text.split()] + [logs[b""]]
-        score = sum(float(values[np.searchsorted(keys, np.sort(part))].sum()) for part in np.array_split(_runs(text), len(text) // 1_000_000 + 1))
-        rows.append((len(found), sum(v > 0 for v in found), math.fsum(found), score))
-    columns = dict(zip(["n_tokens", "n_known", "log_counts", "score"], map(list, zip(*rows))))
-    return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), **columns})
+    for text in texts:
+        found = [logs[word] for word in text.split()] + [logs[b""]]
+        rows.append((len(found), len(found) - found.count(0.0), math.fsum(found)))
+
+    values = np.unique(np.concatenate([runs[_firsts(runs)] for runs, _ in _blocks(texts)]))
+    run_logs = _as_listed(_flat(known, "run_logs"), _run_buckets(values, buckets))
+    scores = np.zeros(len(texts))
+    for runs, owners in _blocks(texts):
+        firsts = _firsts(runs)
+        found = run_logs[np.searchsorted(values, runs[firsts])]
+        scores += np.bincount(owners, np.repeat(found, np.diff(firsts, append=len(runs))), len(texts))
+    columns = dict(zip(["n_tokens", "n_known", "log_counts"], map(list, zip(*rows))))
+    return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), **columns, "score": scores})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text with models of the texts for which ``held_out`` is false.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A-Z count as lower
-    case; a null text is empty. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and
+    case; a null text is empty, repeated rows each count, and an empty table gives no rows. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and
     one end), ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (log10
     probability under add-one word counts) and ``score`` (log10 probability of the text's
     bytes and its end by context-tree weighting; over ``-log10(2)`` times the bytes it is
     the code length per byte).
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PART_BYTES))
     dealt = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("binary").alias("text"),
@@ -223,17 +280,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda rows: _list_part(rows, parts), _LISTED).write.parquet(folder)
     seen = spark.read.schema(_LISTED).parquet(folder)
 
-    words = seen.select(F.explode(F.arrays_zip("words", "word_counts")).alias("w")).groupBy("w.words").agg(F.sum("w.word_counts").alias("n"))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("n") > 0).alias("distinct"))
-    nodes = seen.select("bucket", "runs", "run_counts").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
-    top = spark.sparkContext.broadcast(_top(nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()))
+    nodes = seen.drop("part").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
+    totals = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()
+    of_words = pc.equal(totals.column("node"), _WORDS)
+    train_tokens, distinct = (int(pc.sum(totals.filter(of_words).column(c)).as_py() or 0) for c in ("zeros", "ones"))
+    top = spark.sparkContext.broadcast(_top(totals.filter(pc.invert(of_words))))
     known = seen.groupBy("bucket").applyInArrow(lambda rows: _code_bucket(rows, top.value), _CODED)
     scored = (
         dealt.select("doc_id", "text", "held_out", "part")
         .groupBy("part")
         .cogroup(known.groupBy("part"))
-        .applyInArrow(_score_part, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double")
+        .applyInArrow(lambda rows, found: _score_part(rows, found, parts), "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double")
     )
-    train_tokens, distinct = total.first()
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(train_tokens + distinct + 1)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
