@@ -1,7 +1,8 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
-A text's terms are pairs of neighbouring character kinds (letter case, digits, single
-punctuation marks) and repeats of words. A truncated singular value decomposition of the
+A text's terms are its words, pairs of neighbouring character kinds (letter case, digits,
+single punctuation marks) and repeats of words. Words are told apart by a hash, so that new
+ones need no vocabulary. A truncated singular value decomposition of the
 weighted term counts of labelled texts gives the space. Every text is then compared with
 all labelled vectors, in blocks, and the labels of its nearest vote by their cosine.
 """
@@ -21,7 +22,7 @@ from geoenrich.llm.words import word_blocks
 #: Labelled texts of each label that are compared with at most, and their longest length.
 FIT_EACH = 3_000
 FIT_CHARACTERS = 20_000
-DIMENSIONS = 32
+DIMENSIONS = 64
 NEIGHBOURS = 15
 BLOCK_TEXTS = 256
 
@@ -36,11 +37,16 @@ _SEEN = sorted(set(_KINDS))
 _NUMBER = np.array([_SEEN.index(k) for k in _KINDS])
 _PAIRS = len(_SEEN) ** 2
 _REPEATS = 2
+#: Columns that words are dealt to, after those of pairs and repeats.
+WORD_TERMS = 2048
+#: How much all words of a text weigh beside all its pairs.
+WORD_WEIGHT = 0.1
+_WORDS_AT = _PAIRS + _REPEATS
 
 
 def term_counts(texts) -> np.ndarray:
     """A row of term counts for each text (bytes or None)."""
-    counts = np.zeros((len(texts), _PAIRS + _REPEATS), np.float32)
+    counts = np.zeros((len(texts), _WORDS_AT + WORD_TERMS), np.float32)
     for row, text in zip(counts, texts):
         for at in range(0, len(text or b""), 1 << 20):
             kinds = _NUMBER[np.frombuffer(text[at : at + (1 << 20) + 1], np.uint8)]
@@ -51,12 +57,16 @@ def term_counts(texts) -> np.ndarray:
         counts[first:last, _PAIRS] = np.bincount(owner[1:][again] - first, minlength=last - first)
         distinct = np.bincount(pd.DataFrame({"o": owner, "h": hashes}).drop_duplicates()["o"].to_numpy() - first, minlength=last - first)
         counts[first:last, _PAIRS + 1] = lengths - distinct
+        terms = (owner - first) * WORD_TERMS + (hashes % np.uint64(WORD_TERMS)).astype(np.int64)
+        counts[first:last, _WORDS_AT:] = np.bincount(terms, minlength=(last - first) * WORD_TERMS).reshape(-1, WORD_TERMS)
     return counts
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
     """Square roots of each term's share of its text, so that length does not count."""
-    return np.sqrt(counts / np.maximum(counts[:, :_PAIRS].sum(axis=1, keepdims=True), 1))
+    shares = counts / np.maximum(counts[:, :_PAIRS].sum(axis=1, keepdims=True), 1)
+    shares[:, _WORDS_AT:] = WORD_WEIGHT * counts[:, _WORDS_AT:] / np.maximum(counts[:, _WORDS_AT:].sum(axis=1, keepdims=True), 1)
+    return np.sqrt(shares, out=shares)
 
 
 @dataclass
@@ -93,9 +103,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Q
     if sample.empty:
         return None
     counts = np.concatenate([term_counts(sample["text"].tolist()[k : k + 1000]) for k in range(0, len(sample), 1000)])
-    shares = _shares(counts)
-    weights = np.log((1 + len(shares)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = shares * weights
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    weighted = _shares(counts)
+    weighted *= weights
     basis = np.random.default_rng(0).standard_normal((weighted.shape[1], DIMENSIONS + 8)).astype(np.float32)
     for _ in range(4):
         basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
