@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.storage import cut_lineage
+
 #: Components of a signature, each with its own value of so many upper bits of a hash.
 COMPONENT_BITS = 5
 COMPONENTS = 1 << COMPONENT_BITS
@@ -94,6 +96,22 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, 1.0).otherwise(same / either)
 
 
+def _with_previous(groups: DataFrame) -> DataFrame:
+    """Each distinct value of ``group`` with the next smaller one as ``host``; the largest comes before the smallest.
+
+    Values are ordered range by range, each in a task of its own. Only the last value of every
+    range is handled in one place.
+    """
+    ranged = groups.distinct().repartitionByRange("group").withColumn("range", F.spark_partition_id())
+    ranged = cut_lineage(ranged)  # ranges are sampled, so a second run could draw other borders
+    whole = Window.orderBy("range")
+    all_ranges = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = ranged.groupBy("range").agg(F.max("group").alias("last"))
+    before = last.select("range", F.coalesce(F.lag("last").over(whole), F.last("last").over(all_ranges)).alias("before"))
+    inside = F.lag("group").over(Window.partitionBy("range").orderBy("group"))
+    return ranged.join(F.broadcast(before), "range").select("group", F.coalesce(inside, "before").alias("host"))
+
+
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, an edited form of it, and measure how near the next one is.
 
@@ -114,11 +132,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     )
 
     # The last row of a group is followed by the first row of the next group.
-    whole = Window.orderBy("group")
-    last_group = F.last("group").over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    hosts = source.select("group").distinct().select("group", F.coalesce(F.lag("group").over(whole), last_group).alias("host"))
     first = rows.where(F.col("row") == 1).select("group", F.col("text").alias("first_text"), F.col("fingerprint").alias("first"))
-    guests = first.join(hosts, "group").drop("group")
+    guests = first.join(_with_previous(source.select("group")), "group").drop("group")
     followed = rows.join(guests, (F.col("group") == F.col("host")) & F.col("next").isNull(), "left")
 
     n_chars = F.char_length("text")

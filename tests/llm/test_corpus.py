@@ -182,6 +182,16 @@ def test_fingerprints_of_edited_and_next_texts(docs):
     assert found[0].fingerprint == found[20].fingerprint != found[1].fingerprint
 
 
+def test_next_documents_of_scattered_ids(spark):
+    ids = sorted({int(k) for k in np.random.default_rng(8).integers(-(10**12), 10**12, 300)} | {0, 1, 255, 256})
+    table = spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string")
+    found = {r.doc_id: r.edited_sha256 for r in compare_with_next(table).collect()}
+    for doc_id, after in zip(ids, ids[1:] + ids[:1]):
+        text, following = f"text {doc_id}", f"text {after}"
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        assert found[doc_id] == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def _signature(words):
     """The signature of a list of words, made with a dictionary of counts and plain sorting."""
     hashed = lambda seed, *parts: hashed(xxhash.xxh64_intdigest(parts[0], seed), *parts[1:]) if parts else seed
@@ -224,6 +234,24 @@ def test_licence_phrases_and_notices():
     assert spans[0][1] == 3 and 0.7 < spans[0][3] < 1
 
 
+@pytest.mark.parametrize("number", range(len(licenses.TEMPLATES)))
+def test_every_paragraph_of_a_notice_has_its_label(number):
+    label, paragraph = licenses.TEMPLATES[number]
+    notices = [licenses.words_of(t.encode()) for _, t in licenses.TEMPLATES]
+    words = licenses.words_of(f"int x = 0; // {paragraph.upper()}\nreturn x;".encode())
+    spans = licenses._spans(licenses.SuffixAutomaton(notices), [len(n) for n in notices], words)
+    assert {licenses.TEMPLATES[n][0] for n, *_ in spans} == {label}
+
+
+def test_quality_can_depend_on_words_alone(spark):
+    random = np.random.default_rng(6)
+    rows = [(k, " ".join(f"{'wxyz'[k % 2 :: 2][j % 2]}{'abcdefghij'[j]}" for j in random.integers(0, 10, 40)), k % 2) for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    train = table.where("doc_id >= 60").select("doc_id", "quality")
+    found = table.where("doc_id < 60").select("quality", quality_score(spark, F.col("text"), fit_quality(table, train)).alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == r.quality for r in found]) > 0.95
+
+
 def test_classifiers_learn_made_up_labels(spark):
     random = np.random.default_rng(2)
     rows, labels = [], []
