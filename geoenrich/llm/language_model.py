@@ -35,12 +35,11 @@ from geoenrich.storage import new_work_dir
 #: Bytes of context, and those of them that the shared top of the trees looks at.
 DEPTH, TOP = 5, 1
 #: Bytes of text in a part on average at most, and those whose runs are sorted at once.
-PART_BYTES, BLOCK_BYTES = 10_000_000, 2_000_000
+PART_BYTES, BLOCK_BYTES = 16_000_000, 2_000_000
 _END = b"\xff"
 _LISTED = "part int, bucket int, words array<binary>, word_counts array<long>, runs array<long>, run_counts array<long>"
-_CODED = "part int, bucket int, word_counts array<long>, run_logs array<float>"
-#: The number under which buckets report their words, beside the nodes of the trees.
-_WORDS = -1
+_CODED = "part int, bucket int, tokens long, distinct long, word_counts array<long>, run_logs array<float>"
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -173,19 +172,10 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
     return rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
-def _word_totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of a bucket's distinct words over all parts, and the number of each listed word among them."""
-    names = rows.column("words").combine_chunks().flatten().dictionary_encode()
-    at = names.indices.to_numpy()
-    return np.bincount(at, _flat(rows, "word_counts"), len(names.dictionary)), at
-
-
 def _list_top(rows: pa.Table) -> pa.Table:
-    """What one bucket adds to the nodes of one byte of context, and its word count and distinct words."""
+    """What one bucket adds to the nodes of one byte of context."""
     runs, counts = _totals(_flat(rows, "runs"), _flat(rows, "run_counts"))
-    words, _ = _word_totals(rows)
     found = [top for *_, top in _decisions(runs, counts)]
-    found.append(([_WORDS], [words.sum()], [float(np.count_nonzero(words))], [0.0]))
     return pa.table(dict(zip(["node", "zeros", "ones", "below"], map(np.concatenate, zip(*found)))))
 
 
@@ -205,8 +195,13 @@ def _top(nodes: pa.Table) -> np.ndarray:
 
 
 def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
-    """For every part, the counts of its words and the log10 probability of the last byte of its runs, as listed."""
-    words, at = _word_totals(rows)
+    """For every part, the counts of its words and the log10 probability of the last byte of its runs, as listed.
+
+    Every part also gets the number of tokens in the bucket and of distinct ones, and so those of the corpus.
+    """
+    names = rows.column("words").combine_chunks().flatten().dictionary_encode()
+    at = names.indices.to_numpy()
+    words = np.bincount(at, _flat(rows, "word_counts"), len(names.dictionary)).astype(np.int64)
     listed = _flat(rows, "runs")
     runs, counts = _totals(listed, _flat(rows, "run_counts"))
     logs = np.zeros(len(runs))
@@ -223,7 +218,9 @@ def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
         {
             "part": rows.column("part"),
             "bucket": rows.column("bucket"),
-            "word_counts": _like(rows.column("words").combine_chunks(), pa.array(words[at].astype(np.int64))),
+            "tokens": np.full(len(rows), words.sum()),
+            "distinct": np.full(len(rows), np.count_nonzero(words)),
+            "word_counts": _like(rows.column("words").combine_chunks(), pa.array(words[at])),
             "run_logs": _like(rows.column("runs").combine_chunks(), pa.array(run_logs)),
         }
     )
@@ -241,10 +238,12 @@ def _score_part(docs: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
     words = sorted({b""}.union(*(text.split() for text in texts)))
     word_logs = np.log10(_as_listed(_flat(known, "word_counts"), _word_buckets(words, buckets)) + 1)
     logs = dict(zip(words, word_logs.tolist()))
+    train_tokens, distinct = (pc.sum(known.column(name)).as_py() for name in ("tokens", "distinct"))
+    all_log = math.log10(train_tokens + distinct + 1)
     rows = []
     for text in texts:
         found = [logs[word] for word in text.split()] + [logs[b""]]
-        rows.append((len(found), len(found) - found.count(0.0), math.fsum(found)))
+        rows.append((len(found), len(found) - found.count(0.0), train_tokens, math.fsum(found) - len(found) * all_log))
 
     values = np.unique(np.concatenate([runs[_firsts(runs)] for runs, _ in _blocks(texts)]))
     run_logs = _as_listed(_flat(known, "run_logs"), _run_buckets(values, buckets))
@@ -253,7 +252,7 @@ def _score_part(docs: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
         firsts = _firsts(runs)
         found = run_logs[np.searchsorted(values, runs[firsts])]
         scores += np.bincount(owners, np.repeat(found, np.diff(firsts, append=len(runs))), len(texts))
-    columns = dict(zip(["n_tokens", "n_known", "log_counts"], map(list, zip(*rows))))
+    columns = dict(zip(["n_tokens", "n_known", "train_tokens", "base_score"], map(list, zip(*rows))))
     return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), **columns, "score": scores})
 
 
@@ -280,17 +279,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     dealt.select("part", "text", "train").groupBy("part").applyInArrow(lambda rows: _list_part(rows, parts), _LISTED).write.parquet(folder)
     seen = spark.read.schema(_LISTED).parquet(folder)
 
-    nodes = seen.drop("part").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
-    totals = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()
-    of_words = pc.equal(totals.column("node"), _WORDS)
-    train_tokens, distinct = (int(pc.sum(totals.filter(of_words).column(c)).as_py() or 0) for c in ("zeros", "ones"))
-    top = spark.sparkContext.broadcast(_top(totals.filter(pc.invert(of_words))))
+    nodes = seen.select("bucket", "runs", "run_counts").groupBy("bucket").applyInArrow(_list_top, "node long, zeros double, ones double, below double")
+    top = spark.sparkContext.broadcast(_top(nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()))
     known = seen.groupBy("bucket").applyInArrow(lambda rows: _code_bucket(rows, top.value), _CODED)
-    scored = (
+    return (
         dealt.select("doc_id", "text", "held_out", "part")
         .groupBy("part")
         .cogroup(known.groupBy("part"))
-        .applyInArrow(lambda rows, found: _score_part(rows, found, parts), "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double")
+        .applyInArrow(lambda rows, found: _score_part(rows, found, parts), _SCORED)
     )
-    base = F.col("log_counts") - F.col("n_tokens") * math.log10(train_tokens + distinct + 1)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
