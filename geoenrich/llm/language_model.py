@@ -11,9 +11,10 @@ it occurs.
 
 Words and byte runs travel as arrays, one row for each part and bucket. They are listed in
 ascending order, so answers come back without them and a part still knows whose they are.
-Runs are dealt by the two bytes before the predicted one, so all nodes of two or more bytes
-of context are whole in one task. The nodes above them are at most
-255 decisions after 256 bytes; their estimates are totalled first and then shared.
+Runs are dealt by the three bytes before the predicted one, so all nodes of three or more bytes
+of context are whole in one task, and no pair of letters that is common in a language fills a
+task. The nodes above them are decisions after pairs of bytes, some ten thousands in ordinary text;
+their estimates are totalled first and then shared.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from geoenrich.storage import new_work_dir
 
 #: Bytes of context, and those of them that the shared top of the trees looks at.
-DEPTH, TOP = 5, 1
+DEPTH, TOP = 5, 2
 #: Bytes of text in a part on average at most, and those whose runs are sorted at once.
 PART_BYTES, BLOCK_BYTES = 16_000_000, 2_000_000
 _END = b"\xff"
@@ -83,7 +84,7 @@ def _firsts(runs: np.ndarray) -> np.ndarray:
 
 
 def _run_buckets(runs: np.ndarray, buckets: int) -> np.ndarray:
-    recent = (runs >> np.uint64(8)) & np.uint64(0xFFFF)
+    recent = (runs >> np.uint64(8)) & np.uint64((1 << 8 * (TOP + 1)) - 1)
     return (recent * np.uint64(0x9E3779B1) >> np.uint64(16)) % np.uint64(buckets)
 
 
@@ -92,7 +93,7 @@ def _word_buckets(words: list[bytes], buckets: int) -> np.ndarray:
 
 
 def _lowered(docs: pa.Table) -> list[bytes]:
-    return [text.lower() if text else b"" for text in docs.column("text").to_pylist()]
+    return [(text.as_py() or b"").lower() for text in docs.column("text")]
 
 
 def _list_part(docs: pa.Table, buckets: int) -> pa.Table:
@@ -136,7 +137,8 @@ def _like(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
 def _totals(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys, and the sum of each amount over their places."""
     names, at = np.unique(keys, return_inverse=True)
-    return names, *(np.bincount(at, amount, len(names)) for amount in amounts)
+    # Sums of no rows at all would be whole numbers.
+    return names, *(np.bincount(at, amount, len(names)).astype(float) for amount in amounts)
 
 
 def _mixed(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,28 +175,29 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
 
 
 def _list_top(rows: pa.Table) -> pa.Table:
-    """What one bucket adds to the nodes of one byte of context."""
+    """What one bucket adds to the nodes of ``TOP`` bytes of context."""
     runs, counts = _totals(_flat(rows, "runs"), _flat(rows, "run_counts"))
     found = [top for *_, top in _decisions(runs, counts)]
     return pa.table(dict(zip(["node", "zeros", "ones", "below"], map(np.concatenate, zip(*found)))))
 
 
-def _top(nodes: pa.Table) -> np.ndarray:
-    """For each decision after each byte, ``a`` and ``b`` that make the probability of a one
-    ``a + b * p``, with ``p`` from the longer contexts."""
-    node, zeros, ones, below = (nodes.column(c).to_numpy() for c in ("node", "zeros", "ones", "below"))
-    decision, byte = node >> 8 * DEPTH, node & 255
-    mixed, share, estimate = _mixed(zeros, ones, below)
-    roots, *sums = _totals(decision, zeros, ones, mixed)
-    _, root_share, root_estimate = _mixed(*sums)
-    at = np.searchsorted(roots, decision)
-    top = np.zeros((2, 256, 256))
-    top[0, decision, byte] = root_share[at] * root_estimate[at] + (1 - root_share[at]) * share * estimate
-    top[1, decision, byte] = (1 - root_share[at]) * (1 - share)
-    return top
+def _top(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of ``TOP`` bytes of context in ascending order, and for each of them ``a`` and ``b`` that
+    make the probability of a one ``a + b * p``, with ``p`` from the longer contexts."""
+    names, *sums = _totals(*(nodes.column(c).to_numpy() for c in ("node", "zeros", "ones", "below")))
+    top, a, b = names, np.zeros(len(names)), np.ones(len(names))
+    levels = []
+    for depth in range(TOP, -1, -1):
+        mixed, share, estimate = _mixed(*sums)
+        levels.append((depth, names, share, estimate))
+        names, *sums = _totals(_shorter(names, max(depth - 1, 0)), *sums[:2], mixed)
+    for depth, names, share, estimate in levels:
+        near = np.searchsorted(names, _shorter(top, depth))
+        a, b = share[near] * estimate[near] + (1 - share[near]) * a, (1 - share[near]) * b
+    return top, a, b
 
 
-def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
+def _code_bucket(rows: pa.Table, top: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
     """For every part, the counts of its words and the log10 probability of the last byte of its runs, as listed.
 
     Every part also gets the number of tokens in the bucket and of distinct ones, and so those of the corpus.
@@ -210,8 +213,8 @@ def _code_bucket(rows: pa.Table, top: np.ndarray) -> pa.Table:
         for depth, (names, share, estimate) in zip(range(DEPTH, TOP, -1), levels):
             near = np.searchsorted(names, _shorter(contexts, depth))
             one = share[near] * estimate[near] + (1 - share[near]) * one
-        a, b = top[:, contexts >> 8 * DEPTH, contexts & 255]
-        one = a + b * one
+        near = np.searchsorted(top[0], _shorter(contexts, TOP))
+        one = top[1][near] + top[2][near] * one
         logs += np.log10(np.where(bit == 1, one, 1 - one))
     run_logs = logs[np.searchsorted(runs, listed)].astype(np.float32)
     return pa.table(
@@ -235,7 +238,7 @@ def _as_listed(answers: np.ndarray, bucket: np.ndarray) -> np.ndarray:
 
 def _score_part(docs: pa.Table, known: pa.Table, buckets: int) -> pa.Table:
     texts, known = _lowered(docs), known.sort_by("bucket")
-    words = sorted({b""}.union(*(text.split() for text in texts)))
+    words = sorted({b"", *chain.from_iterable(text.split() for text in texts)})
     word_logs = np.log10(_as_listed(_flat(known, "word_counts"), _word_buckets(words, buckets)) + 1)
     logs = dict(zip(words, word_logs.tolist()))
     train_tokens, distinct = (pc.sum(known.column(name)).as_py() for name in ("tokens", "distinct"))

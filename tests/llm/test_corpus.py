@@ -16,7 +16,7 @@ from corpus_pipeline import drop_near_duplicates
 from geoenrich.llm import embeddings, licenses
 from geoenrich.llm.embeddings import near_duplicate_vectors
 from geoenrich.llm.labelled import fold
-from geoenrich.llm.language_model import DEPTH, score_texts
+from geoenrich.llm.language_model import DEPTH, _run_buckets, score_texts
 from geoenrich.llm.order_minhash import compare_with_next, likeness, with_signature
 from geoenrich.llm.quality import fit_quality, quality_score
 from geoenrich.llm.simhash import fingerprint_of, near_duplicates
@@ -171,6 +171,18 @@ def test_likelihoods_see_the_fifth_byte_before(spark):
     assert found[41] > found[42] + 0.5
 
 
+def test_likelihoods_where_most_tasks_have_no_runs(spark):
+    table = spark.createDataFrame([(1, "aaaa"), (2, "aaaa")], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(table, F.col("doc_id") == 2).collect()}
+    assert found[1].score == pytest.approx(found[2].score) and found[2].n_known == 2
+
+
+def test_runs_after_a_common_pair_of_bytes_are_dealt_over_many_tasks():
+    after_pair = np.frombuffer("".join(f"{chr(k)}e x" for k in range(32, 127)).encode(), np.uint8).reshape(-1, 4).astype(np.uint64)
+    runs = after_pair @ (np.uint64(256) ** np.arange(3, -1, -1, dtype=np.uint64))
+    assert np.bincount(_run_buckets(runs, 50).astype(int), minlength=50).max() < len(runs) / 5
+
+
 def test_fingerprints_of_edited_and_next_texts(docs):
     unique = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = sorted((i, t.decode()) for i, t in _texts(docs).items())
