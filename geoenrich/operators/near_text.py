@@ -62,6 +62,7 @@ def near_texts(left: DataFrame, right: DataFrame, max_edits: int = 2, common: in
     regions = F.explode(F.array_distinct(F.array("region", F.lit(None).cast("string"))))
     wanted = _with_keys(rows[0], ways, pieces).select("key", F.col("text").alias("left_text"), F.col("region").alias("left_region"))
     known = _with_keys(rows[1], same, pieces).select("key", F.col("text").alias("right_text"), F.col("region").alias("right_region"), regions.alias("within"))
-    met = wanted.join(known, (wanted["key"] == known["key"]) & wanted["left_region"].eqNullSafe(known["within"]))
+    # Both sides have many rows for each text, which the planner can't foresee: neither may be broadcast.
+    met = wanted.hint("merge").join(known, (wanted["key"] == known["key"]) & wanted["left_region"].eqNullSafe(known["within"]))
     checked = met.withColumn("n_edits", F.levenshtein("left_text", "right_text", max_edits)).where(F.col("n_edits") >= 0)
     return checked.select("left_text", "left_region", "right_text", "right_region", "n_edits").distinct()

@@ -46,6 +46,11 @@ def test_near_texts_match_all_pairs(spark, max_edits, common):
     assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+def test_keys_are_never_broadcast(spark):
+    texts = spark.createDataFrame([("12 Long Street", "de")], "text string, region string")
+    assert "Broadcast" not in near_texts(texts, texts)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("data_dir", table_dirs(), ids=lambda d: d.rstrip("/").rsplit("/", 1)[-1])
 def test_suggestions_match_all_pairs_of_addresses(spark, data_dir):
     hotels, gazetteer = tables.hotels(spark, data_dir), tables.gazetteer(spark, data_dir)
