@@ -13,6 +13,8 @@ variant bounds them by finalising each date after a lateness allowance.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,18 @@ def read_weather_stream(spark: SparkSession, source: str, files_per_batch: int |
     return reader.parquet(source)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB on the executors' disks, not in their memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -136,14 +150,16 @@ def weather_stream_dedup(
 ) -> DataFrame:
     """Emit each distinct reading the first time it is seen, never again, across restarts.
 
-    Seen rows are remembered in the state store of a streaming deduplication; the
-    emitted rows are appended to a Parquet table through the exactly-once file sink.
+    Seen rows are remembered in the state store of a streaming deduplication, on disk, as
+    they grow with the table; the emitted rows are appended to a Parquet table through the
+    exactly-once file sink.
     """
     stream = read_weather_stream(spark, source, files_per_batch)
     keyed = stream.select("*", *[_dedup_key(f.name, f.dataType) for f in WEATHER_SCHEMA.fields])
     first_seen = keyed.dropDuplicates([f"_k_{c}" for c in WEATHER_COLUMNS]).select(*WEATHER_COLUMNS)
     writer = first_seen.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    with _state_on_disk(spark):
+        _run(writer, available_now)
     return spark.read.schema(WEATHER_SCHEMA).parquet(sink)
 
 

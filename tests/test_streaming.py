@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import time
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -102,3 +103,12 @@ def test_cell_means_survive_a_stop_in_a_batch(spark, scratch, monkeypatch):
         with pytest.raises(Exception, match="stopped for the test"):
             run()
     assert sorted((r.day, r.n_readings, round(r.avg_tmpr_c, 6)) for r in run().collect()) == [("1", 2, 15.0), ("2", 2, 6.0), ("3", 1, 1.0)]
+
+
+def test_seen_readings_are_remembered_on_disk(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    _deliver(spark, f"{scratch}/source", [[_reading(1, 10.0)]])
+    weather_stream_dedup(spark, f"{scratch}/source", f"{scratch}/sink", f"{scratch}/checkpoint")
+    assert "RocksDBStateStoreProvider" in Path(f"{scratch}/checkpoint/offsets/0").read_text()
+    assert spark.conf.get(provider) == before
