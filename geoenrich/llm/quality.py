@@ -69,6 +69,27 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return np.sqrt(shares, out=shares)
 
 
+def _directions(latent: np.ndarray) -> np.ndarray:
+    return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+
+
+def _weighted_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted shares of all terms in each text, and the weights; rarer terms weigh more.
+
+    The table has thousands of columns, so it is filled in blocks and weighted in place:
+    no second one of its size is held.
+    """
+    shares = np.empty((len(texts), _WORDS_AT + WORD_TERMS), np.float32)
+    having = np.zeros(shares.shape[1], np.int64)
+    for at in range(0, len(texts), BLOCK_TEXTS):
+        counts = term_counts(texts[at : at + BLOCK_TEXTS])
+        having += (counts > 0).sum(axis=0)
+        shares[at : at + BLOCK_TEXTS] = _shares(counts)
+    weights = np.log((1 + len(texts)) / (1 + having)).astype(np.float32) + 1
+    shares *= weights
+    return shares, weights
+
+
 @dataclass
 class QualityModel:
     """Term weights, the projection, and labelled vectors: a few MB whatever the corpus."""
@@ -79,8 +100,7 @@ class QualityModel:
     labels: np.ndarray
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        latent = (_shares(counts) * self.weights) @ self.projection
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        return _directions((_shares(counts) * self.weights) @ self.projection)
 
     def scores(self, texts) -> np.ndarray:
         """Share of the neighbours' similarity that votes for label 1, for each text."""
@@ -102,18 +122,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Q
     sample = labelled_sample(docs, labels, label, FIT_EACH, FIT_CHARACTERS)
     if sample.empty:
         return None
-    counts = np.concatenate([term_counts(sample["text"].tolist()[k : k + 1000]) for k in range(0, len(sample), 1000)])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = _shares(counts)
-    weighted *= weights
+    weighted, weights = _weighted_terms(sample["text"].tolist())
     basis = np.random.default_rng(0).standard_normal((weighted.shape[1], DIMENSIONS + 8)).astype(np.float32)
     for _ in range(4):
         basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
     _, _, right = np.linalg.svd(weighted @ basis, full_matrices=False)
     projection = (basis @ right.T)[:, :DIMENSIONS]
-    model = QualityModel(weights, projection, np.zeros((0, DIMENSIONS)), sample["label"].to_numpy(np.float32))
-    model.vectors = model.project(counts)
-    return model
+    return QualityModel(weights, projection, _directions(weighted @ projection), sample["label"].to_numpy(np.float32))
 
 
 def quality_score(spark: SparkSession, text: Column, model: QualityModel | None) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -264,6 +265,16 @@ def test_quality_can_depend_on_words_alone(spark):
     assert np.mean([(r.score >= 0.5) == r.quality for r in found]) > 0.95
 
 
+def test_quality_is_learned_with_one_table_of_terms_in_memory(spark):
+    table = spark.range(1600).selectExpr("id AS doc_id", "concat('w', id % 7, ' w', id) AS text", "int(id % 2) AS quality")
+    tracemalloc.start()
+    model = fit_quality(table, table.select("doc_id", "quality"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.labels) == 1600
+    assert most < 2.5 * len(model.labels) * model.weights.nbytes
+
+
 def test_classifiers_learn_made_up_labels(spark):
     random = np.random.default_rng(2)
     rows, labels = [], []
