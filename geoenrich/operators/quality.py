@@ -33,8 +33,12 @@ def unit_mismatch(f: Column, c: Column) -> Column:
 
 
 def weather_dedup(weather: DataFrame) -> DataFrame:
-    """One row per distinct reading with ``n_copies``, the number of times it occurs."""
-    return weather.groupBy(*WEATHER_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """One row per distinct reading with ``n_copies``, the number of times it occurs.
+
+    Most readings are distinct, so rows are dealt out before they are grouped: a task that
+    reads a large part of a file then keeps none of its readings in memory.
+    """
+    return weather.repartition(*WEATHER_COLUMNS).groupBy(*WEATHER_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def weather_quality_report(weather: DataFrame) -> DataFrame:
