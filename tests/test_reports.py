@@ -148,3 +148,8 @@ def test_daily_weather_by_normalised_name(spark, data_dir):
     for key, (n, c, lat) in sums.items():
         assert got[key][0] == pytest.approx(c / n, rel=1e-9, abs=1e-9)
         assert got[key][1] == pytest.approx(lat / n, rel=1e-9, abs=1e-9)
+
+
+def test_readings_are_dealt_out_before_their_copies_are_counted(spark, small_dir):
+    plan = jobs.weather_dedup(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
