@@ -7,7 +7,7 @@ twice or lost. Each micro-batch stores whole new values for the keys it changed
 in a folder of its own, and the result takes each key's latest; replaying a batch
 after a failure writes only its own folder again. A store belongs to one checkpoint.
 
-The per-cell sums held in state grow with cells times days. The watermark
+The per-cell sums held in state grow with cells times days, so state is on disk. The watermark
 variant bounds them by finalising each date after a lateness allowance.
 """
 
@@ -91,7 +91,8 @@ def weather_stream_cell_daily(
         write_batch(batch.select("geohash", *DATE_PARTS, "n_readings", *means_from_sums()), result_path, epoch)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/cells")
-    _run(writer, available_now)
+    with _state_on_disk(spark):
+        _run(writer, available_now)
     return read_cell_daily(spark, store)
 
 
@@ -127,7 +128,8 @@ def hotel_weather_stream(
         write_batch(batch.join(names, "geohash").select(*DATE_PARTS, "name", "geohash", *means_from_sums()), result_path, epoch)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/daily")
-    _run(writer, available_now)
+    with _state_on_disk(spark):
+        _run(writer, available_now)
     return read_latest(spark, result_path, RESULT_SCHEMA, [*DATE_PARTS, "name", "geohash"])
 
 

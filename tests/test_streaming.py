@@ -112,3 +112,15 @@ def test_seen_readings_are_remembered_on_disk(spark, scratch):
     weather_stream_dedup(spark, f"{scratch}/source", f"{scratch}/sink", f"{scratch}/checkpoint")
     assert "RocksDBStateStoreProvider" in Path(f"{scratch}/checkpoint/offsets/0").read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_daily_sums_are_kept_on_disk_and_stored_rows_dealt_out_before_sorting(spark, scratch):
+    _deliver(spark, f"{scratch}/source", [[_reading(1, 10.0)]])
+    cells = weather_stream_cell_daily(spark, f"{scratch}/source", f"{scratch}/cells", f"{scratch}/checkpoint")
+    hotels = cells.selectExpr("'Inn' AS name", "geohash")
+    rows = weather_stream.hotel_weather_stream(spark, hotels, f"{scratch}/source", f"{scratch}/hotels", f"{scratch}/checkpoint")
+    assert [(r.name, r.day) for r in rows.collect()] == [("Inn", "1")]
+    for job in ("cells", "daily"):
+        assert "RocksDBStateStoreProvider" in Path(f"{scratch}/checkpoint/{job}/offsets/0").read_text()
+    for stored in (cells, rows):
+        assert "Sort" not in stored._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
